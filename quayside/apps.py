@@ -19,9 +19,6 @@ from quayside.sources.extracts import extract_path, read_named_extract, stream_e
 from quayside.sources.schemas import ORDER_DELIVERIES, RAW_ORDERS
 from quayside.streaming import jobs as streams
 
-QUALITY = "quality"
-
-
 # ------------------------------------------------------------------ inputs
 
 
@@ -173,62 +170,77 @@ def clean_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the fact that count as revenue: stored status exactly paid or shipped."""
     return marts.revenue_orders(_fct(spark, folder))
 
 
 def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact customer key (NULL included): revenue order count, revenue, first and last day."""
     return marts.customer_order_totals(marts.revenue_orders(_fct(spark, folder)))
 
 
 def flag_eu_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customers with is_eu from the staged country (NULL country gives NULL)."""
     return staging.flag_eu_customers(_stg_customers(spark, folder))
 
 
 def clean_text_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers staged with lower-cased, trimmed names and email (applying it twice changes nothing)."""
     return staging.clean_text_customers(_customers(spark, folder))
 
 
 def preview_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Any five rows of the customer dimension."""
     return reports.preview(_dim(spark, folder), 5)
 
 
 def preview_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Any five rows of the order fact."""
     return reports.preview(_fct(spark, folder), 5)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer report rows with the highest revenue, highest first."""
     return reports.top_customers(_report(spark, folder), 10)
 
 
 def latest_revenue_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recent days of the daily revenue report."""
     return reports.latest_revenue_days(_daily(spark, folder), 10)
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer revenue rolled up to the stored country code."""
     return reports.revenue_by_country(_report(spark, folder))
 
 
 def eu_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of EU-flagged, other and unknown-country customers, with shares of the total."""
     return reports.eu_revenue_share(_report(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue rolled up to calendar months."""
     return reports.monthly_revenue(_daily(spark, folder))
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and amount per stored status, and whether the status counts as revenue."""
     return reports.status_summary(_fct(spark, folder))
 
 
 def customers_without_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension customers with no paid or shipped order."""
     return reports.customers_without_revenue(_dim(spark, folder), _fct(spark, folder))
 
 
 def daily_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order day and customer country, for orders of dimension customers."""
     return reports.daily_revenue_by_country(_dim(spark, folder), _fct(spark, folder))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer versus daily revenue totals, with the gap split into unmatched orders and repeated customers."""
     dim, fct = _dim(spark, folder), _fct(spark, folder)
     return reports.revenue_reconciliation(
         dim, fct, marts.rpt_customer_revenue(dim, fct), marts.rpt_daily_revenue(fct)
@@ -236,18 +248,22 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys sent with differing contents, with row and version counts."""
     return quality.customer_key_conflicts(_customers(spark, folder))
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers with revenue orders per day (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_day(_fct(spark, folder))
 
 
 def approx_amount_quantiles_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of revenue amounts per day."""
     return sketches.approx_amount_quantiles_by_day(_fct(spark, folder))
 
 
 def frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1 % of revenue orders, such as shared guest accounts."""
     return sketches.frequent_customers(_fct(spark, folder))
 
 
@@ -255,79 +271,90 @@ def frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer keys found on more than one row, with their counts."""
     return quality.check_unique(_customers(spark, folder), "customer_id")
 
 
 def check_not_null_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer rows without a key."""
     return quality.check_not_null(_customers(spark, folder), "customer_id")
 
 
 def check_unique_order_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order keys found on more than one row, with their counts."""
     return quality.check_unique(_orders(spark, folder), "order_id")
 
 
 def check_not_null_order_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows without a key."""
     return quality.check_not_null(_orders(spark, folder), "order_id")
 
 
 def check_not_null_order_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows without a customer key."""
     return quality.check_not_null(_orders(spark, folder), "customer_id")
 
 
 def check_order_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders whose customer key matches no raw customer exactly."""
     return quality.check_relationships(_orders(spark, folder), "customer_id", _customers(spark, folder), "customer_id")
 
 
 def check_stg_order_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders whose customer key matches no staged customer."""
     return quality.check_relationships(
         _stg_orders(spark, folder), "customer_id", _stg_customers(spark, folder), "customer_id"
     )
 
 
 def check_accepted_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted raw status values (case and spaces matter), with their counts."""
     return quality.check_accepted_values(_orders(spark, folder), "status", quality.ACCEPTED_STATUSES)
 
 
 def check_daily_revenue_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per daily report row and column that is NULL."""
     return quality.check_not_null_columns(_daily(spark, folder), ["order_date", "nb_orders", "total_revenue"])
 
 
 def check_daily_revenue_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the daily report with negative revenue."""
     return quality.check_rule(_daily(spark, folder), F.col("total_revenue") < 0)
 
 
 def run_declared_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17 declared checks on raw, staging and mart tables, one summary row each."""
     return quality.run_checks(_model_frames(spark, folder), quality.DECLARED_CHECKS)
 
 
 def run_extended_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared checks plus the four daily revenue checks."""
     return quality.run_checks(_model_frames(spark, folder, daily=True), quality.EXTENDED_CHECKS)
 
 
 def run_checks_for_table(spark: SparkSession, folder: str, table_name: str = "rpt_daily_revenue") -> DataFrame:
+    """The checks of one table only (default: the daily revenue report)."""
     checks = quality.checks_for_table(table_name, quality.EXTENDED_CHECKS)
     return quality.run_checks(_model_frames(spark, folder, daily=True), checks)
 
 
 def quarantine_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw orders into quality.clean_orders and quality.quarantined_orders."""
-    validated = quality.order_reasons(_orders(spark, folder), _customers(spark, folder))
-    clean, bad = quality.split_quarantine(validated)
     wh = _warehouse(spark)
-    stored = wh.write_tables(
-        {(QUALITY, "clean_orders"): clean, (QUALITY, "quarantined_orders"): bad}, note="quarantine"
-    )
-    return stored[(QUALITY, "quarantined_orders")]
+    stored = jobs.quarantine_orders(wh, _orders(spark, folder), _customers(spark, folder))
+    return stored[jobs.QUARANTINED_ORDERS]
 
 
 # ------------------------------------------------------------------ whole jobs
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, stage, build every mart, then run the declared checks; returns their summary."""
     return _refresh(_warehouse(spark), spark, folder)
 
 
 def refresh_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """As refresh_warehouse, with the fact then updated from order_deliveries."""
     wh = _warehouse(spark)
     try:
         return jobs.refresh_warehouse_incremental(
@@ -341,6 +368,7 @@ def refresh_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse, then list every table and view with its row count."""
     wh = _warehouse(spark)
     _refresh(wh, spark, folder)
     frames = jobs.warehouse_frames(wh)
@@ -358,12 +386,14 @@ def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact, then load the deliveries dated after its latest order day."""
     wh = _warehouse(spark)
     _build_fact(wh, spark, folder)
     return jobs.incremental_fct_orders(wh, incremental.typed_extract(_deliveries(spark, folder)))
 
 
 def rerun_incremental_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the incremental fact load twice with the same deliveries; the second adds nothing."""
     wh = _warehouse(spark)
     _build_fact(wh, spark, folder)
     extract = incremental.typed_extract(_deliveries(spark, folder))
@@ -372,12 +402,14 @@ def rerun_incremental_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_slice(spark: SparkSession, folder: str, lookback_days: int = 0) -> DataFrame:
+    """Delivery rows dated after the fact's latest order day (optional look-back)."""
     return incremental.incremental_slice(
         incremental.typed_extract(_deliveries(spark, folder)), _fct(spark, folder), lookback_days
     )
 
 
 def upsert_orders_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all deliveries into the fact by order key and store the new version."""
     wh = _warehouse(spark)
     target = _build_fact(wh, spark, folder)
     merged = incremental.replace_by_key(target, incremental.typed_extract(_deliveries(spark, folder)))
@@ -385,10 +417,12 @@ def upsert_orders_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery rows a strict date-based load skips, with the reason."""
     return incremental.missed_rows(_deliveries(spark, folder), _fct(spark, folder))
 
 
 def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact, then apply delivery batches in order with a moving date mark."""
     wh = _warehouse(spark)
     _build_fact(wh, spark, folder)
     return jobs.replay_deliveries(wh, _deliveries(spark, folder))
@@ -419,6 +453,7 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inject_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders with 1 % of customer keys broken on purpose (prefixed with X)."""
     return synthetic.inject_orphans(_orders(spark, folder), 0.01, 42)
 
 
@@ -442,11 +477,13 @@ def orphan_check_demo(spark: SparkSession, folder: str, fraction: float = 0.02)
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue report kept current while raw orders stream in."""
     stream = stream_extract(spark, extract_path(folder, "raw_orders"), RAW_ORDERS)
     return streams.stream_daily_revenue(_warehouse(spark), stream, _stream_name("daily-revenue"))
 
 
 def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure counts of the five raw-order checks kept current while orders stream in."""
     stream = stream_extract(spark, extract_path(folder, "raw_orders"), RAW_ORDERS)
     return streams.stream_check_counts(
         _warehouse(spark), stream, _customers(spark, folder), _stream_name("check-counts")
@@ -454,6 +491,7 @@ def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries validated as they stream in; returns the quarantined rows with reasons."""
     stream = stream_extract(spark, extract_path(folder, "order_deliveries"), ORDER_DELIVERIES)
     _, bad = streams.stream_quarantine_deliveries(
         _warehouse(spark), stream, _customers(spark, folder), _stream_name("quarantine")
@@ -462,6 +500,7 @@ def stream_quarantine_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact kept current from streamed deliveries by order key, latest extraction winning."""
     wh = _warehouse(spark)
     _build_fact(wh, spark, folder)
     stream = stream_extract(spark, extract_path(folder, "order_deliveries"), ORDER_DELIVERIES)
@@ -469,6 +508,7 @@ def stream_upsert_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer revenue report rebuilt over the fact kept current from streamed deliveries."""
     wh = _warehouse(spark)
     wh.write_tables(
         {jobs.DIM_CUSTOMERS: _dim(spark, folder), jobs.FCT_ORDERS: _fct(spark, folder)}, note="build"

@@ -1,10 +1,17 @@
 """Numeric helpers.
 
-Revenue totals are summed as decimals so that the result does not depend on the order in
-which partial sums meet. A double sum changes in its last bits with the partitioning, the
-number of executors or a streaming restart; a decimal sum is exact and therefore the same
-everywhere. Amounts are cast to decimal(28,6), so any value is kept to six decimals, and the
-total is cast back to double.
+Revenue totals must not depend on the order in which partial sums meet: a plain double sum
+changes in its last bits with the partitioning, the number of executors or a streaming
+restart. `exact_sum` splits every amount into whole cents, summed as a 64-bit integer
+(exact and associative), and the remainder below a cent, summed as a double. For amounts
+with at most two decimals, which is what currency amounts are, the remainder is exactly 0,
+so the total is the correctly rounded double of the exact decimal sum whatever the order of
+addition. Finer amounts only add the rounding of their sub-cent parts.
+
+Both halves are plain long and double aggregates, so they stay inside whole-stage code
+generation and cost little more than a double sum (a decimal(28,6) sum costs about twice
+as much). In ANSI mode (the Spark default) a NaN or infinite amount fails the cast to long,
+so such a value stops the job instead of silently vanishing from a total.
 """
 
 from __future__ import annotations
@@ -12,32 +19,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_DECIMAL = "decimal(28,6)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def finite_or_fail(c: Column | str, what: str = "amount") -> Column:
-    """Pass finite values and NULL through; stop the job on NaN or infinity.
-
-    Casting NaN to decimal silently yields NULL, which would make a NaN amount vanish from
-    a total. Failing loudly is the safer choice for a warehouse figure.
-    """
-    col = _col(c)
-    bad = F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
-    return F.when(bad, F.raise_error(F.lit(f"non-finite {what} cannot be summed"))).otherwise(col)
-
-
-def decimal_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column, for totals that are summed again later."""
-    return F.sum(finite_or_fail(c).cast(SUM_DECIMAL))
+def cents(c: Column | str) -> Column:
+    """Whole cents of an amount, rounded half away from zero; fails on NaN or infinity."""
+    return F.round(_col(c) * F.lit(100)).cast("long")
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column; NULL when every value is NULL."""
-    return decimal_sum(c).cast("double")
+    """Order-independent sum of an amount column; NULL when every value is NULL."""
+    col = _col(c)
+    whole = cents(col)
+    return (F.sum(whole) / F.lit(100.0) + F.sum(col - whole / F.lit(100.0))).cast("double")
 
 
 def zero_if_null(c: Column | str) -> Column:

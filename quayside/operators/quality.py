@@ -241,8 +241,15 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], *, rais
 
 
 def _reasons(*conditions: tuple[Column, str]) -> Column:
-    flagged = F.array(*[F.when(cond, F.lit(name)) for cond, name in conditions])
-    return F.array_sort(F.array_compact(flagged))
+    """Sorted names of the conditions that hold, as an array (empty when none holds).
+
+    Built with concat_ws, which skips NULLs, and split; unlike filter or array_sort with a
+    comparator these are compiled by whole-stage code generation. Reason names contain no
+    comma and are listed in sorted order, so the result is sorted.
+    """
+    ordered = sorted(conditions, key=lambda c: c[1])
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for cond, name in ordered])
+    return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def order_reasons(
@@ -267,7 +274,15 @@ def order_reasons(
         counts = key_counts(orders, "order_id", "__n")
         rows = attach_by_key(rows, "order_id", counts, counts=counts, count_col="__n")
         conditions.append((F.coalesce(F.col("__n"), F.lit(0)) > 1, "order_id_repeated"))
-    rows = with_key_match(rows, "customer_id", customers.select("customer_id"), "__has_customer")
+    # Customer-key counts come from the input rows, not from the joined rows above, so the
+    # first join is not evaluated a second time just to count keys.
+    rows = with_key_match(
+        rows,
+        "customer_id",
+        customers.select("customer_id"),
+        "__has_customer",
+        counts=key_counts(orders, "customer_id", "n"),
+    )
     conditions += [
         (F.col("customer_id").isNull(), "customer_id_null"),
         (~F.coalesce(F.col("__has_customer"), F.lit(True)), "customer_id_orphan"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import decimal_sum, exact_sum
+from quayside.functions.numeric import exact_sum
 from quayside.operators.marts import MODELS_SQL, customer_order_totals, revenue_orders
 from quayside.operators.skew import key_counts, with_key_match
 from quayside.operators.staging import EU_COUNTRIES, EU_COUNTRIES_SQL, is_eu
@@ -110,17 +110,13 @@ def daily_revenue_by_country(dim: DataFrame, fct: DataFrame) -> DataFrame:
         revenue_orders(fct)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "order_date")
-        .agg(
-            F.count(F.lit(1)).alias("nb_orders"),
-            decimal_sum("amount").alias("revenue"),
-            F.count("amount").alias("n_amounts"),
-        )
+        .agg(F.count(F.lit(1)).alias("nb_orders"), exact_sum("amount").alias("revenue"))
     )
     countries = dim.select("customer_id", "country").where(F.col("customer_id").isNotNull())
     pairs = per_customer_day.join(countries, "customer_id", "inner")
     return pairs.groupBy("order_date", "country").agg(
         F.sum("nb_orders").cast("bigint").alias("nb_orders"),
-        F.when(F.sum("n_amounts") > 0, F.sum("revenue")).cast("double").alias("total_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
     )
 
 

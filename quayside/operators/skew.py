@@ -58,25 +58,32 @@ def attach_by_key(
     counts: DataFrame | None = None,
     count_col: str = "n",
     max_hot_keys: int | None = None,
+    detect_hot: bool = True,
 ) -> DataFrame:
     """Left-join `rows` to `per_key` (at most one row per key) on `key`, skew-safely.
 
     Returns every input row once, with the non-key columns of `per_key` attached (NULL when
     the key is NULL or has no per-key row). `counts` may pass an existing `key_counts` of
-    `rows` to save one aggregation.
+    `rows` to save one aggregation. With `detect_hot=False` only NULL keys are spread; that
+    suits a row side whose keys are close to unique, such as a dimension, where adaptive
+    execution's skew-join split still covers an unexpected repeat.
     """
-    limit = max_hot_keys or default_max_hot_keys(rows)
-    if counts is None:
-        counts = key_counts(rows, key, count_col)
     values = [c for c in per_key.columns if c != key]
-
-    hot = hot_keys(counts, key, count_col, limit)
-    # At most `limit` rows: every hot key once, with its per-key values when it has any.
-    hot_values = hot.join(per_key, key, "left").select(
-        key, F.lit(True).alias(_HOT), *[F.col(c).alias(f"__hot_{c}") for c in values]
-    )
-
-    tagged = rows.join(F.broadcast(hot_values), key, "left")
+    if detect_hot:
+        limit = max_hot_keys or default_max_hot_keys(rows)
+        if counts is None:
+            counts = key_counts(rows, key, count_col)
+        hot = hot_keys(counts, key, count_col, limit)
+        # At most `limit` rows: every hot key once, with its per-key values when it has any.
+        hot_values = hot.join(per_key, key, "left").select(
+            key, F.lit(True).alias(_HOT), *[F.col(c).alias(f"__hot_{c}") for c in values]
+        )
+        tagged = rows.join(F.broadcast(hot_values), key, "left")
+    else:
+        tagged = rows.select(
+            "*", F.lit(None).cast("boolean").alias(_HOT),
+            *[F.lit(None).cast(per_key.schema[c].dataType).alias(f"__hot_{c}") for c in values],
+        )
     is_cold = F.col(key).isNotNull() & F.col(_HOT).isNull()
     tagged = tagged.withColumn(_JOIN_KEY, F.when(is_cold, F.col(key))).withColumn(
         _JOIN_SALT, F.when(is_cold, F.lit(0)).otherwise(F.spark_partition_id())

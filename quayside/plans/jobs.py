@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,12 @@ from quayside.operators.quality import (
     Check,
     ChecksFailed,
     checks_sql,
+    order_reasons,
     run_checks,
+    split_quarantine,
 )
 from quayside.operators.reports import table_row_counts
+from quayside.functions.dates import iso_date
 from quayside.plans.warehouse import ANALYTICS, RAW, Warehouse
 from quayside.sources.extracts import check_schema, read_named_extract
 from quayside.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
@@ -53,6 +57,9 @@ WAREHOUSE_TABLES = (
     RPT_DAILY_REVENUE,
 )
 
+CLEAN_ORDERS = ("quality", "clean_orders")
+QUARANTINED_ORDERS = ("quality", "quarantined_orders")
+
 REPLAY_NOTE = "replay batch "
 
 
@@ -164,6 +171,21 @@ def run_extended_checks(wh: Warehouse) -> DataFrame:
     return run_warehouse_checks(wh, EXTENDED_CHECKS)
 
 
+def quarantine_orders(wh: Warehouse, orders: DataFrame, customers: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """Validate orders row by row and write quality.clean_orders and quality.quarantined_orders.
+
+    The validated rows feed two writes, so they are persisted for the duration of the job
+    (recomputed from the lineage if an executor is lost) instead of being validated twice.
+    Together the two tables hold every input row exactly as often as it occurs.
+    """
+    validated = order_reasons(orders, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, bad = split_quarantine(validated)
+        return wh.write_tables({CLEAN_ORDERS: clean, QUARANTINED_ORDERS: bad}, note="quarantine")
+    finally:
+        validated.unpersist()
+
+
 # ------------------------------------------------------------------ whole jobs
 
 
@@ -252,16 +274,30 @@ def replay_deliveries(wh: Warehouse, deliveries: DataFrame, batch_column: str =
     the batch number in its commit note; a restart resumes at the first batch not committed.
     The list of batch numbers is the only thing collected (one value per batch).
     """
-    batches = [r[0] for r in deliveries.select(batch_column).distinct().orderBy(batch_column).collect()]
     done = _replay_progress(wh)
-    for b in batches:
-        if done is not None and b <= done:
-            continue
+    pending = deliveries if done is None else deliveries.where(F.col(batch_column) > done)
+    # One small job gives every pending batch and its latest order date; the list is bounded
+    # by the number of delivery batches, not by the rows in them.
+    per_batch = (
+        pending.groupBy(batch_column)
+        .agg(F.max(iso_date("order_date")).alias("latest"))
+        .orderBy(batch_column)
+        .collect()
+    )
+    # The mark before a batch is the latest date of the fact after the previous batch: the
+    # starting mark, raised by each earlier batch's latest date (a taken row is always later
+    # than the mark, and a row it replaces is never later).
+    mark = wh.read(*FCT_ORDERS).agg(F.max("order_date")).first()[0]
+    for row in per_batch:
+        b = row[batch_column]
         batch = typed_extract(deliveries.where(F.col(batch_column) == b))
         fact = wh.read(*FCT_ORDERS)
-        mark = fact.select(F.max("order_date")).scalar()
-        taken = batch.where(taken_condition(mark))
-        wh.write_table(replace_by_key(fact, taken, "order_id"), *FCT_ORDERS, note=f"{REPLAY_NOTE}{b}")
+        taken = batch.where(taken_condition(F.lit(mark).cast("date")))
+        merged = replace_by_key(fact, taken, "order_id")
+        wh.write_table(merged, *FCT_ORDERS, note=f"{REPLAY_NOTE}{b}", register=False)
+        if row["latest"] is not None and (mark is None or row["latest"] > mark):
+            mark = row["latest"]
+    wh.register_current(*FCT_ORDERS)
     return wh.read(*FCT_ORDERS)
 
 

@@ -19,6 +19,7 @@ index from the commit log in a new session. Staging models are session views.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import time
 import uuid
@@ -43,6 +44,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("schema", T.StringType()),
     ]
 )
 
@@ -75,6 +77,7 @@ class TableRef:
     table: str
     version: str
     path: str
+    schema: str | None = None  # JSON of the stored StructType, so reads skip footer inference
 
 
 class Warehouse:
@@ -125,25 +128,27 @@ class Warehouse:
         if commits is None:
             return self._current
         latest = commits.groupBy("namespace", "table").agg(
-            F.max_by(F.struct("version", "path"), "version").alias("v")
+            F.max_by(F.struct("version", "path", "schema"), "version").alias("v")
         )
         for r in latest.collect():
-            ref = TableRef(r["namespace"], r["table"], r["v"]["version"], r["v"]["path"])
+            v = r["v"]
+            ref = TableRef(r["namespace"], r["table"], v["version"], v["path"], v["schema"])
             self._current[(ref.namespace, ref.table)] = ref
         return self._current
 
-    def _commit(self, refs: list[TableRef], note: str | None = None) -> None:
-        rows = [(r.namespace, r.table, r.version, r.path, note) for r in refs]
-        schema = "namespace string, table string, version string, path string, note string"
+    def _commit(self, refs: list[TableRef], note: str | None = None, register: bool = True) -> None:
+        rows = [(r.namespace, r.table, r.version, r.path, note, r.schema) for r in refs]
+        schema = "namespace string, table string, version string, path string, note string, schema string"
         record = self.spark.createDataFrame(rows, schema).select(
             "namespace", "table", "version", "path",
-            F.current_timestamp().alias("committed_at"), "note",
+            F.current_timestamp().alias("committed_at"), "note", "schema",
         )
         # One small file per commit; the Spark job makes it visible only once complete.
         record.coalesce(1).write.mode("append").json(self.commit_log)
         for r in refs:
             self._current[(r.namespace, r.table)] = r
-            self._register(r)
+            if register:
+                self._register(r)
 
     def history(self, namespace: str, table: str) -> DataFrame:
         """Committed versions of one table, oldest first, with their notes."""
@@ -185,7 +190,13 @@ class Warehouse:
         ref = self.current(namespace, table)
         if ref is None:
             raise LookupError(f"no committed version of {namespace}.{table} under {self.root}")
-        return self.spark.read.parquet(ref.path)
+        return self._read_ref(ref)
+
+    def _read_ref(self, ref: TableRef) -> DataFrame:
+        reader = self.spark.read
+        if ref.schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(ref.schema)))
+        return reader.parquet(ref.path)
 
     def stage(self, df: DataFrame, namespace: str, table: str) -> tuple[TableRef, DataFrame]:
         """Write df to a new, not yet committed version; return it and its stored rows.
@@ -197,14 +208,28 @@ class Warehouse:
         version = new_version()
         path = self.version_path(namespace, table, version)
         df.write.mode("errorifexists").parquet(path)
-        return TableRef(namespace, table, version, path), self.spark.read.parquet(path)
+        ref = TableRef(namespace, table, version, path, df.schema.json())
+        return ref, self._read_ref(ref)
+
+    def commit(self, refs: list[TableRef], note: str | None = None, register: bool = True) -> None:
+        """Make staged versions current, all in one commit record.
+
+        With register False the session catalog is not re-pointed; jobs that commit many
+        versions in a row register the last one only (see `register_current`).
+        """
+        self._commit(refs, note, register)
 
-    def commit(self, refs: list[TableRef], note: str | None = None) -> None:
-        """Make staged versions current, all in one commit record."""
-        self._commit(refs, note)
+    def register_current(self, namespace: str, table: str) -> None:
+        """Point the catalog entry of one table at its current version."""
+        ref = self.current(namespace, table)
+        if ref is not None:
+            self._register(ref)
 
     def write_tables(
-        self, frames: Mapping[tuple[str, str], DataFrame], note: str | None = None
+        self,
+        frames: Mapping[tuple[str, str], DataFrame],
+        note: str | None = None,
+        register: bool = True,
     ) -> dict[tuple[str, str], DataFrame]:
         """Write each frame to a new version, then commit all of them at once.
 
@@ -216,11 +241,13 @@ class Warehouse:
             ref, back = self.stage(df, namespace, table)
             refs.append(ref)
             stored[(namespace, table)] = back
-        self._commit(refs, note)
+        self._commit(refs, note, register)
         return stored
 
-    def write_table(self, df: DataFrame, namespace: str, table: str, note: str | None = None) -> DataFrame:
-        return self.write_tables({(namespace, table): df}, note)[(namespace, table)]
+    def write_table(
+        self, df: DataFrame, namespace: str, table: str, note: str | None = None, register: bool = True
+    ) -> DataFrame:
+        return self.write_tables({(namespace, table): df}, note, register)[(namespace, table)]
 
     # ------------------------------------------------------------ listing
 
