@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import exact_sum
+from quayside.functions.numeric import cents, exact_sum
 from quayside.operators.marts import MODELS_SQL, customer_order_totals, revenue_orders
 from quayside.operators.skew import key_counts, with_key_match
 from quayside.operators.staging import EU_COUNTRIES, EU_COUNTRIES_SQL, is_eu
@@ -102,21 +102,29 @@ def customers_without_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
 def daily_revenue_by_country(dim: DataFrame, fct: DataFrame) -> DataFrame:
     """Revenue per (order_date, country) over orders whose customer is in the dimension.
 
-    Orders are first reduced to one row per (customer, date) — a guest account becomes at most
-    one row per day per task — then paired with every dimension row of that customer, so a
-    repeated customer counts once per dimension row as in the customer report.
+    An order counts once per dimension row of its customer, as in the customer report. No
+    order is paired with dimension rows one by one: orders are reduced to one row per
+    (customer, day) with their count and cents, the dimension to one row per (customer,
+    country) with its number of copies k, and the join of the two reduced tables weights
+    each (customer, day) total by k. Both sides hold at most one row per key pair, so the
+    join has no hot key and its output never exceeds customers x days x countries.
     """
-    per_customer_day = (
-        revenue_orders(fct)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("nb_orders"), exact_sum("amount").alias("revenue"))
+    revenue = revenue_orders(fct).where(F.col("customer_id").isNotNull())
+    per_customer_day = revenue.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("nb_orders"),
+        F.sum(cents("amount")).alias("cents"),
+        F.sum(F.col("amount") - cents("amount") / F.lit(100.0)).alias("remainder"),
+    )
+    copies = (
+        dim.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("k"))
     )
-    countries = dim.select("customer_id", "country").where(F.col("customer_id").isNotNull())
-    pairs = per_customer_day.join(countries, "customer_id", "inner")
+    pairs = per_customer_day.join(copies, "customer_id", "inner")
+    total = F.sum(F.col("cents") * F.col("k")) / F.lit(100.0) + F.sum(F.col("remainder") * F.col("k"))
     return pairs.groupBy("order_date", "country").agg(
-        F.sum("nb_orders").cast("bigint").alias("nb_orders"),
-        exact_sum("revenue").alias("total_revenue"),
+        F.sum(F.col("nb_orders") * F.col("k")).cast("bigint").alias("nb_orders"),
+        total.cast("double").alias("total_revenue"),
     )
 
 
