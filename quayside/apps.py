@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import incremental, marts, quality, reports, sketches, staging, synthetic
+from quayside.operators import incremental, marts, profiling, quality, reports, sketches, staging, synthetic
 from quayside.plans import jobs
 from quayside.plans.warehouse import Warehouse, new_version
 from quayside.sources.extracts import extract_path, read_named_extract, stream_extract
@@ -247,6 +247,21 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def signup_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer signup month and order month."""
+    return reports.signup_cohort_revenue(_dim(spark, folder), _fct(spark, folder))
+
+
+def delivery_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch: rows, NULL keys, new and restated orders, rows taken or skipped by the date rule."""
+    return profiling.delivery_batch_profile(_deliveries(spark, folder), _fct(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of stored status versus delivered status for restated orders."""
+    return profiling.status_transitions(_deliveries(spark, folder), _fct(spark, folder))
+
+
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys sent with differing contents, with row and version counts."""
     return quality.customer_key_conflicts(_customers(spark, folder))

@@ -128,6 +128,35 @@ def daily_revenue_by_country(dim: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
+def signup_cohort_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Revenue per (signup month, order month) over orders of dimension customers.
+
+    n_customers counts dimension rows with at least one revenue order in that month. As in
+    the daily country report, orders are reduced to one row per (customer, month) and the
+    dimension to one row per (customer, signup month) with its copies k before they meet.
+    """
+    revenue = revenue_orders(fct).where(F.col("customer_id").isNotNull())
+    per_customer_month = revenue.groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("nb_orders"),
+        F.sum(cents("amount")).alias("cents"),
+        F.sum(F.col("amount") - cents("amount") / F.lit(100.0)).alias("remainder"),
+    )
+    cohorts = (
+        dim.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("signup_date", "month").alias("signup_month"))
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    pairs = per_customer_month.join(cohorts, "customer_id", "inner")
+    total = F.sum(F.col("cents") * F.col("k")) / F.lit(100.0) + F.sum(F.col("remainder") * F.col("k"))
+    return pairs.groupBy("signup_month", "order_month").agg(
+        F.sum("k").cast("bigint").alias("n_customers"),
+        F.sum(F.col("nb_orders") * F.col("k")).cast("bigint").alias("nb_orders"),
+        total.cast("double").alias("total_revenue"),
+    )
+
+
 def revenue_reconciliation(dim: DataFrame, fct: DataFrame, report: DataFrame, daily: DataFrame) -> DataFrame:
     """Explain the gap between the customer and the daily revenue totals.
 
@@ -238,3 +267,15 @@ SELECT
   coalesce((SELECT CAST(SUM((d.k - 1) * t.total) AS DOUBLE)
             FROM dim_keys d JOIN exact_totals t ON d.customer_id = t.customer_id
             WHERE d.k > 1), 0.0) AS duplicated_total"""
+
+SIGNUP_COHORT_REVENUE_SQL = MODELS_SQL + """, r AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS nb,
+         SUM(CAST(amount AS DECIMAL(28,6))) AS rev
+  FROM revenue_orders WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, count(*) AS k
+  FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.signup_month, r.order_month, CAST(sum(c.k) AS BIGINT) AS n_customers,
+       CAST(sum(r.nb * c.k) AS BIGINT) AS nb_orders, CAST(SUM(r.rev * c.k) AS DOUBLE) AS total_revenue
+FROM r JOIN c ON r.customer_id = c.customer_id
+GROUP BY 1, 2"""
