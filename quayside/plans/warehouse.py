@@ -165,7 +165,11 @@ class Warehouse:
         name = f"{ref.namespace}.{ref.table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ref.namespace}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=ref.path, source="parquet")
+        if ref.schema:
+            schema = T.StructType.fromJson(json.loads(ref.schema))
+            self.spark.catalog.createTable(name, path=ref.path, source="parquet", schema=schema)
+        else:
+            self.spark.catalog.createTable(name, path=ref.path, source="parquet")
 
     def register_all(self) -> list[TableRef]:
         """Point the session catalog at the newest complete version of every table."""

@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 
 
 def _raw(spark, n_customers=3, n_orders=4):
+    # Made-up customers and orders for the tests.
     customers = [(f"C{i:05d}", "A", "B", "a@b.c", "FR", dt.date(2024, 1, 1)) for i in range(n_customers)]
     orders = [(f"O{i:06d}", "C00000", "2024-01-02", 1.0, "paid") for i in range(n_orders)]
     return spark.createDataFrame(customers, RAW_CUSTOMERS), spark.createDataFrame(orders, RAW_ORDERS)
