@@ -119,6 +119,9 @@ class Check:
     table_name: str
     column_name: str
     failures: Callable[[Mapping[str, DataFrame]], DataFrame]
+    # For checks that count rows of their own table by a row condition: the condition. A
+    # suite evaluates all such checks of one table in a single aggregation (one scan).
+    row_violation: Callable[[], Column] | None = None
 
 
 def unique(table: str, column: str) -> Check:
@@ -126,7 +129,13 @@ def unique(table: str, column: str) -> Check:
 
 
 def not_null(table: str, column: str) -> Check:
-    return Check("not_null", table, column, lambda t: count_not_null_failures(t[table], column))
+    return Check(
+        "not_null",
+        table,
+        column,
+        lambda t: count_not_null_failures(t[table], column),
+        lambda: F.col(column).isNull(),
+    )
 
 
 def accepted_values(table: str, column: str, values: Iterable[str]) -> Check:
@@ -146,7 +155,13 @@ def relationships(table: str, column: str, parent: str, field: str) -> Check:
 
 
 def non_negative(table: str, column: str) -> Check:
-    return Check("non_negative", table, column, lambda t: count_rule_failures(t[table], F.col(column) < 0))
+    return Check(
+        "non_negative",
+        table,
+        column,
+        lambda t: count_rule_failures(t[table], F.col(column) < 0),
+        lambda: F.coalesce(F.col(column) < 0, F.lit(False)),
+    )
 
 
 # The checks declared on the warehouse: raw, staging and mart tables.
@@ -193,16 +208,37 @@ def check_results(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
     spark = next(iter(tables.values())).sparkSession if tables else SparkSession.active()
     if not checks:
         return spark.createDataFrame([], CHECK_SUMMARY)
-    parts = [
-        c.failures(tables).select(
-            F.lit(c.check).alias("check"),
-            F.lit(c.table_name).alias("table_name"),
-            F.lit(c.column_name).alias("column_name"),
-            F.col("failures"),
-            (F.col("failures") == 0).alias("passed"),
+    parts = []
+    row_checks: dict[str, list[Check]] = {}
+    for c in checks:
+        if c.row_violation is not None:
+            row_checks.setdefault(c.table_name, []).append(c)
+            continue
+        parts.append(
+            c.failures(tables).select(
+                F.lit(c.check).alias("check"),
+                F.lit(c.table_name).alias("table_name"),
+                F.lit(c.column_name).alias("column_name"),
+                F.col("failures"),
+            )
         )
-        for c in checks
-    ]
+    for table, group in row_checks.items():
+        counts = tables[table].agg(
+            *[F.count_if(c.row_violation()).cast("bigint").alias(f"f{i}") for i, c in enumerate(group)]
+        )
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(c.check).alias("check"),
+                    F.lit(c.table_name).alias("table_name"),
+                    F.lit(c.column_name).alias("column_name"),
+                    F.col(f"f{i}").alias("failures"),
+                )
+                for i, c in enumerate(group)
+            ]
+        )
+        parts.append(counts.select(F.inline(rows)))
+    parts = [p.withColumn("passed", F.col("failures") == 0) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
