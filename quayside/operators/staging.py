@@ -52,6 +52,11 @@ def stg_customers(raw: DataFrame, *, clean_names: bool = False) -> DataFrame:
     )
 
 
+def clean_text_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Lower-case, then trim, the named text columns of any table (other columns unchanged)."""
+    return df.withColumns({c: clean_text(c) for c in columns})
+
+
 def clean_text_customers(raw: DataFrame) -> DataFrame:
     """Customers staged with lower-cased, trimmed names and email (idempotent)."""
     return stg_customers(raw, clean_names=True)

@@ -88,6 +88,14 @@ def test_eu_flag_and_email_cleaning(raw):
     assert clean["C00002"] == "ben@example.com"
 
 
+def test_clean_text_columns_on_any_table(raw):
+    c, _ = raw
+    cleaned = staging.clean_text_columns(c, ["first_name", "email"]).orderBy("customer_id").collect()
+    assert [r["first_name"] for r in cleaned] == ["ada", "ben", "chloé", None, "eli\t"]
+    assert cleaned[1]["email"] == "ben@example.com"
+    assert cleaned[0]["last_name"] == "Moreau "
+
+
 def test_clean_text_is_idempotent(raw):
     c, _ = raw
     once = staging.clean_text_customers(c)
