@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,6 @@ from quayside.operators.quality import (
     checks_sql,
     order_reasons,
     run_checks,
-    split_quarantine,
 )
 from quayside.operators.reports import table_row_counts
 from quayside.functions.dates import iso_date
@@ -174,16 +172,21 @@ def run_extended_checks(wh: Warehouse) -> DataFrame:
 def quarantine_orders(wh: Warehouse, orders: DataFrame, customers: DataFrame) -> dict[tuple[str, str], DataFrame]:
     """Validate orders row by row and write quality.clean_orders and quality.quarantined_orders.
 
-    The validated rows feed two writes, so they are persisted for the duration of the job
-    (recomputed from the lineage if an executor is lost) instead of being validated twice.
-    Together the two tables hold every input row exactly as often as it occurs.
+    Rows are validated in one pass and written once, split by a quarantine flag, so neither
+    a second validation nor a cache of the whole order table is needed. Together the two
+    tables hold every input row exactly as often as it occurs.
     """
-    validated = order_reasons(orders, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, bad = split_quarantine(validated)
-        return wh.write_tables({CLEAN_ORDERS: clean, QUARANTINED_ORDERS: bad}, note="quarantine")
-    finally:
-        validated.unpersist()
+    validated = order_reasons(orders, customers).withColumn("quarantined", F.size("reasons") > 0)
+    split = wh.stage_split(
+        validated,
+        "quarantined",
+        {
+            False: (*CLEAN_ORDERS, list(orders.columns)),
+            True: (*QUARANTINED_ORDERS, list(orders.columns) + ["reasons"]),
+        },
+    )
+    wh.commit([split[False][0], split[True][0]], note="quarantine")
+    return {CLEAN_ORDERS: split[False][1], QUARANTINED_ORDERS: split[True][1]}
 
 
 # ------------------------------------------------------------------ whole jobs

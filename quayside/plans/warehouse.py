@@ -215,6 +215,36 @@ class Warehouse:
         ref = TableRef(namespace, table, version, path, df.schema.json())
         return ref, self._read_ref(ref)
 
+    def stage_split(
+        self,
+        df: DataFrame,
+        flag: str,
+        targets: Mapping[bool, tuple[str, str, list[str]]],
+    ) -> dict[bool, tuple[TableRef, DataFrame]]:
+        """Write df once, split by a boolean column, as two not yet committed tables.
+
+        `targets` maps each flag value to (namespace, table, columns). One job writes the
+        rows partitioned by the flag; each table is the folder of one flag value, read with
+        only its own columns. This replaces two passes (or caching the whole input) when one
+        computation feeds two tables.
+        """
+        first_ns, first_table, _ = targets[True]
+        version = new_version()
+        root = self.version_path(first_ns, f"{first_table}__split", version)
+        df.write.mode("errorifexists").partitionBy(flag).parquet(root)
+        out = {}
+        for value, (namespace, table, columns) in targets.items():
+            path = posixpath.join(root, f"{flag}={str(value).lower()}")
+            schema = df.select(*columns).schema
+            try:
+                self.spark.read.schema(schema).parquet(path)
+            except AnalysisException:
+                # No row had this flag value: store an empty table with the same columns.
+                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+            ref = TableRef(namespace, table, version, path, schema.json())
+            out[value] = (ref, self._read_ref(ref))
+        return out
+
     def commit(self, refs: list[TableRef], note: str | None = None, register: bool = True) -> None:
         """Make staged versions current, all in one commit record.
 

@@ -84,3 +84,22 @@ def test_ancestors_rebuild_leaves_daily_report(spark, warehouse):
     before = warehouse.current(*jobs.RPT_DAILY_REVENUE)
     jobs.build_customer_revenue_with_ancestors(warehouse)
     assert warehouse.current(*jobs.RPT_DAILY_REVENUE) == before
+
+
+def test_quarantine_split_keeps_every_row(spark, warehouse):
+    folder = data_dir("odd")
+    orders = read_named_extract(spark, folder, "raw_orders")
+    customers = read_named_extract(spark, folder, "raw_customers")
+    out = jobs.quarantine_orders(warehouse, orders, customers)
+    clean, bad = out[jobs.CLEAN_ORDERS], out[jobs.QUARANTINED_ORDERS]
+    assert clean.columns == orders.columns
+    assert bad.columns == orders.columns + ["reasons"]
+    assert clean.count() + bad.count() == orders.count()
+    assert spark.table("quality.quarantined_orders").count() == bad.count()
+
+
+def test_quarantine_with_nothing_to_quarantine(spark, warehouse):
+    c, o = _raw(spark, n_customers=1, n_orders=1)
+    out = jobs.quarantine_orders(warehouse, o, c)
+    assert out[jobs.CLEAN_ORDERS].count() == 1
+    assert out[jobs.QUARANTINED_ORDERS].count() == 0
