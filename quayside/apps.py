@@ -3,7 +3,7 @@
 Every function takes a SparkSession and the folder that holds the raw extracts
 (raw_customers.parquet, raw_orders.parquet, order_deliveries.parquet) and returns a
 DataFrame. Jobs that write tables use the session's warehouse (`Warehouse.default`: the
-`quayside.warehouse.dir` setting, else a folder inside the cluster's shared
+`spark.quayside.warehouse.dir` setting, else a folder inside the cluster's shared
 `spark.checkpoint.dir`). They are what the command line runs and what a scheduler would call.
 """
 

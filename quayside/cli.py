@@ -5,7 +5,7 @@
 
 `run` prints the first rows of the job's result (--show) or writes the whole result as
 Parquet (--out). Jobs that write tables use --warehouse, else the session's
-quayside.warehouse.dir, else a folder inside spark.checkpoint.dir.
+spark.quayside.warehouse.dir, else a folder inside spark.checkpoint.dir.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from quayside.session import build_session
 
-    conf = {"quayside.warehouse.dir": args.warehouse} if args.warehouse else {}
+    conf = {"spark.quayside.warehouse.dir": args.warehouse} if args.warehouse else {}
     spark = build_session(master=args.master, conf=conf)
     result = registry[args.name](spark, args.folder)
     if args.out:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WAREHOUSE_CONF = "quayside.warehouse.dir"
+WAREHOUSE_CONF = "spark.quayside.warehouse.dir"
 
 RAW = "raw"
 ANALYTICS = "analytics"
@@ -52,7 +52,7 @@ COMMIT_SCHEMA = T.StructType(
 def default_location(spark: SparkSession) -> str:
     """Warehouse root for this session.
 
-    `quayside.warehouse.dir` when set, else a folder inside the shared `spark.checkpoint.dir`
+    `spark.quayside.warehouse.dir` when set, else a folder inside the shared `spark.checkpoint.dir`
     the cluster names. Nothing falls back to a machine-local folder.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)

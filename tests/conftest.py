@@ -34,7 +34,7 @@ def spark(scratch_root) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("quayside.warehouse.dir", os.path.join(scratch_root, "default-warehouse"))
+        .config("spark.quayside.warehouse.dir", os.path.join(scratch_root, "default-warehouse"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
