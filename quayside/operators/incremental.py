@@ -37,12 +37,15 @@ def taken_condition(mark: Column, lookback_days: int = 0, column: str = "order_d
     return mark.isNull() | F.coalesce(after, F.lit(False))
 
 
-def incremental_slice(source: DataFrame, fact: DataFrame | None, lookback_days: int = 0) -> DataFrame:
-    """Source rows dated after the fact's mark (strictly when lookback_days is 0).
+def incremental_slice(
+    source: DataFrame, fact: DataFrame | None, lookback_days: int = 0, column: str = "order_date"
+) -> DataFrame:
+    """Source rows whose `column` is after the fact's mark on that column (strictly when
+    lookback_days is 0).
 
     A source row with a NULL date is not taken while a mark exists; repeats are kept.
     """
-    return source.where(taken_condition(date_mark(fact), lookback_days))
+    return source.where(taken_condition(date_mark(fact, column), lookback_days, column))
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:

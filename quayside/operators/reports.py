@@ -18,8 +18,14 @@ from quayside.operators.skew import key_counts, with_key_match
 from quayside.operators.staging import EU_COUNTRIES, EU_COUNTRIES_SQL, is_eu
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any n rows of a table (a limit, not a sample of a sorted table)."""
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """n rows of a table: any n rows, or the first n by `order_by` (NULLs last) when given.
+
+    Without an order Spark stops reading as soon as it has n rows; with one it keeps the n
+    best rows per task (TakeOrderedAndProject) instead of sorting the table.
+    """
+    if order_by:
+        return df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).limit(n)
     return df.limit(n)
 
 

@@ -29,6 +29,13 @@ def test_previews_are_subsets(spark, folder):
             assert rows.count(r) <= everything.count(r)
 
 
+def test_ordered_preview(spark, folder):
+    dim, _ = _models(spark, folder)
+    got = [r["customer_id"] for r in reports.preview(dim, 5, ["customer_id"]).collect()]
+    keys = sorted(r["customer_id"] for r in dim.select("customer_id").collect() if r["customer_id"] is not None)
+    assert got == keys[:5]
+
+
 def test_generated_tables_follow_the_extract_sizes(spark, folder):
     n_c = read_named_extract(spark, folder, "raw_customers").count()
     n_o = read_named_extract(spark, folder, "raw_orders").count()
