@@ -11,9 +11,9 @@ single task, so one task would read a third of the table. `attach_by_key` avoids
   makes broadcasting their per-key rows safe. Hot rows take their values from that broadcast,
   inside the map stage.
 * Every other row goes through an ordinary shuffle join on the key. Rows that do not need the
-  join (hot and NULL keys) get a NULL join key and a spreading salt (the map partition index,
-  stable across task retries), so they are hashed evenly over all reducers instead of piling
-  up on the partition of one key.
+  join (hot and NULL keys) get a placeholder key built from their map partition index (stable
+  across task retries), so they are hashed evenly over all reducers instead of piling up on
+  the partition of one key, and an extra join condition stops a placeholder from matching.
 
 The per-key table must hold at most one row per key (an aggregate or a distinct key list).
 """
@@ -85,15 +85,20 @@ def attach_by_key(
             *[F.lit(None).cast(per_key.schema[c].dataType).alias(f"__hot_{c}") for c in values],
         )
     is_cold = F.col(key).isNotNull() & F.col(_HOT).isNull()
-    tagged = tagged.withColumn(_JOIN_KEY, F.when(is_cold, F.col(key))).withColumn(
-        _JOIN_SALT, F.when(is_cold, F.lit(0)).otherwise(F.spark_partition_id())
+    # Rows that need no lookup get a placeholder key made from their map partition index, so
+    # they spread over the reducers; the extra join condition keeps a placeholder that
+    # happens to equal a real key from matching it. The per-key side joins on its own key
+    # column, so a per-key table that is an aggregate by key keeps its partitioning and is
+    # not shuffled a second time.
+    placeholder = F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"))
+    tagged = tagged.withColumn(_JOIN_SALT, is_cold).withColumn(
+        _JOIN_KEY, F.when(F.col(_JOIN_SALT), F.col(key)).otherwise(placeholder)
     )
     cold_values = per_key.select(
-        F.col(key).alias(_JOIN_KEY),
-        F.lit(0).alias(_JOIN_SALT),
-        *[F.col(c).alias(f"__cold_{c}") for c in values],
+        F.col(key).alias(f"{_JOIN_KEY}_r"), *[F.col(c).alias(f"__cold_{c}") for c in values]
     )
-    joined = tagged.join(cold_values, [_JOIN_KEY, _JOIN_SALT], "left")
+    condition = (F.col(_JOIN_KEY) == F.col(f"{_JOIN_KEY}_r")) & F.col(_JOIN_SALT)
+    joined = tagged.join(cold_values, condition, "left")
     merged: list[Column] = [F.col(c) for c in rows.columns]
     merged += [F.coalesce(F.col(f"__hot_{c}"), F.col(f"__cold_{c}")).alias(c) for c in values]
     return joined.select(*merged)

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from quayside import apps
+from quayside.operators import marts, staging
+from quayside.sources.extracts import read_named_extract
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -46,3 +48,27 @@ def test_customer_report_aggregates_before_joining(spark):
     agg_at = plan.find("Aggregate [customer_id")
     assert join_at != -1 and agg_at > join_at  # the aggregate is below (printed after) the join
     assert "TakeOrderedAndProject" in _plan(df)
+
+
+def test_customer_report_shuffles_only_twice_without_broadcasts(spark):
+    """At scale neither side is broadcast: the orders aggregate's partitioning by customer
+    must feed the join directly, leaving one exchange per side."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        folder = data_dir("sf0.001")
+        dim = marts.dim_customers(staging.stg_customers(read_named_extract(spark, folder, "raw_customers")))
+        fct = marts.fct_orders(staging.stg_orders(read_named_extract(spark, folder, "raw_orders")))
+        df = marts.rpt_customer_revenue(dim, fct)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
