@@ -401,19 +401,18 @@ def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact, then load the deliveries dated after its latest order day."""
+    """Load the deliveries dated after the fact's latest order day into a new fact version."""
     wh = _warehouse(spark)
-    _build_fact(wh, spark, folder)
-    return jobs.incremental_fct_orders(wh, incremental.typed_extract(_deliveries(spark, folder)))
+    extract = incremental.typed_extract(_deliveries(spark, folder))
+    updated = incremental.apply_incremental(_fct(spark, folder), extract)
+    return wh.write_table(updated, *jobs.FCT_ORDERS, note="incremental")
 
 
 def rerun_incremental_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Run the incremental fact load twice with the same deliveries; the second adds nothing."""
     wh = _warehouse(spark)
-    _build_fact(wh, spark, folder)
-    extract = incremental.typed_extract(_deliveries(spark, folder))
-    jobs.incremental_fct_orders(wh, extract)
-    return jobs.incremental_fct_orders(wh, extract)
+    incremental_fct_orders(spark, folder)
+    return jobs.incremental_fct_orders(wh, incremental.typed_extract(_deliveries(spark, folder)))
 
 
 def incremental_slice(spark: SparkSession, folder: str, lookback_days: int = 0) -> DataFrame:
@@ -425,10 +424,8 @@ def incremental_slice(spark: SparkSession, folder: str, lookback_days: int = 0)
 
 def upsert_orders_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all deliveries into the fact by order key and store the new version."""
-    wh = _warehouse(spark)
-    target = _build_fact(wh, spark, folder)
-    merged = incremental.replace_by_key(target, incremental.typed_extract(_deliveries(spark, folder)))
-    return wh.write_table(merged, *jobs.FCT_ORDERS, note="upsert")
+    merged = incremental.replace_by_key(_fct(spark, folder), incremental.typed_extract(_deliveries(spark, folder)))
+    return _warehouse(spark).write_table(merged, *jobs.FCT_ORDERS, note="upsert")
 
 
 def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
