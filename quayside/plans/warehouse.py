@@ -52,18 +52,18 @@ COMMIT_SCHEMA = T.StructType(
 def default_location(spark: SparkSession) -> str:
     """Warehouse root for this session.
 
-    `spark.quayside.warehouse.dir` when set, else a folder inside the shared `spark.checkpoint.dir`
-    the cluster names. Nothing falls back to a machine-local folder.
+    `spark.quayside.warehouse.dir` when set, else a folder inside the shared
+    `spark.checkpoint.dir` the cluster names, else a folder inside the session's catalog
+    warehouse (`spark.sql.warehouse.dir`). All three are settings of the session; nothing
+    falls back to a temporary folder of the machine that runs the driver.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        raise ValueError(
-            f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
-        )
-    return posixpath.join(shared, "quayside-warehouse")
+    if shared:
+        return posixpath.join(shared, "quayside-warehouse")
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "quayside-warehouse")
 
 
 def new_version() -> str:
