@@ -46,3 +46,24 @@ def test_hot_orphan_key_is_flagged(spark):
     rows = spark.createDataFrame([("ghost", i) for i in range(50)] + [("k", 1)], "key string, v int")
     flagged = with_key_match(rows, "key", spark.createDataFrame([("k",)], "key string"), "found", max_hot_keys=2)
     assert flagged.where(~F.col("found")).count() == 50
+
+
+def test_checks_with_a_third_of_rows_copied_and_a_third_null(spark):
+    from quayside.operators import quality
+    from quayside.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
+
+    # Made-up rows: one order row copied 300 times, 300 rows without customer, 300 normal.
+    copied = [("O1", "C1", "2024-01-01", 1.0, "paid")] * 300
+    nulls = [(f"N{i}", None, "2024-01-01", 1.0, "paid") for i in range(300)]
+    normal = [(f"O{i + 2}", f"C{i % 50}", "2024-01-02", 2.0, "shipped") for i in range(300)]
+    orders = spark.createDataFrame(copied + nulls + normal, RAW_ORDERS)
+    customers = spark.createDataFrame([(f"C{i}", "A", "B", None, "FR", None) for i in range(1, 40)], RAW_CUSTOMERS)
+    orphans = quality.check_relationships(orders, "customer_id", customers, "customer_id")
+    want = [r for r in normal if r[1] not in {f"C{i}" for i in range(1, 40)}]
+    assert orphans.count() == len(want)
+    reasons = quality.order_reasons(orders, customers)
+    counted = {tuple(r["reasons"]): r["n"] for r in reasons.groupBy("reasons").agg(F.count("*").alias("n")).collect()}
+    assert counted[("order_id_repeated",)] == 300
+    assert counted[("customer_id_null",)] == 300
+    assert counted[("customer_id_orphan",)] == len(want)
+    assert counted[()] == 300 - len(want)
