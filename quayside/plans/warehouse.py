@@ -137,14 +137,25 @@ class Warehouse:
         return self._current
 
     def _commit(self, refs: list[TableRef], note: str | None = None, register: bool = True) -> None:
-        rows = [(r.namespace, r.table, r.version, r.path, note, r.schema) for r in refs]
-        schema = "namespace string, table string, version string, path string, note string, schema string"
-        record = self.spark.createDataFrame(rows, schema).select(
-            "namespace", "table", "version", "path",
-            F.current_timestamp().alias("committed_at"), "note", "schema",
-        )
-        # One small file per commit; the Spark job makes it visible only once complete.
-        record.coalesce(1).write.mode("append").json(self.commit_log)
+        def text(value):
+            return F.lit(value).cast("string")
+
+        entries = [
+            F.struct(
+                text(r.namespace).alias("namespace"),
+                text(r.table).alias("table"),
+                text(r.version).alias("version"),
+                text(r.path).alias("path"),
+                F.current_timestamp().alias("committed_at"),
+                text(note).alias("note"),
+                text(r.schema).alias("schema"),
+            )
+            for r in refs
+        ]
+        # One small file per commit, built from literals (no rows shipped from Python); the
+        # Spark job makes it visible only once complete.
+        record = self.spark.range(1).select(F.inline(F.array(*entries)))
+        record.write.mode("append").json(self.commit_log)
         for r in refs:
             self._current[(r.namespace, r.table)] = r
             if register:
