@@ -52,14 +52,18 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str = "order_id") -
     """Merge a batch into a table by key: batch rows replace every target row of their key.
 
     Target rows with a NULL key always stay and batch rows with a NULL key are added; a key
-    repeated in the batch gives repeated rows. NULL-key target rows bypass the anti join, so
-    they are never gathered on the one partition a NULL key would hash to.
+    repeated in the batch gives repeated rows. The target is scanned once: a NULL-key row
+    joins on a placeholder made from its map partition index, so such rows spread over the
+    reducers instead of meeting on the partition a NULL key hashes to, and the join condition
+    keeps a placeholder from ever matching a batch key.
     """
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.where(F.col(key).isNotNull()).join(batch_keys, key, "left_anti")
-    untouched = target.where(F.col(key).isNull())
     cols = target.columns
-    return untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(batch.select(*cols))
+    batch_keys = batch.select(F.col(key).alias("__batch_key")).where(F.col("__batch_key").isNotNull()).distinct()
+    placeholder = F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"))
+    keyed = target.withColumn("__join_key", F.coalesce(F.col(key), placeholder))
+    condition = (F.col("__join_key") == F.col("__batch_key")) & F.col(key).isNotNull()
+    kept = keyed.join(batch_keys, condition, "left_anti")
+    return kept.select(*cols).unionByName(batch.select(*cols))
 
 
 def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days: int = 0) -> DataFrame:
