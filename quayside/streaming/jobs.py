@@ -214,32 +214,48 @@ def stream_quarantine_deliveries(
 # ------------------------------------------------------------------ upsert
 
 
-def stream_upsert_fct_orders(wh: Warehouse, deliveries_stream: DataFrame, name: str) -> DataFrame:
+def stream_upsert_fct_orders(
+    wh: Warehouse,
+    deliveries_stream: DataFrame,
+    name: str,
+    on_compacted: Callable[[DataFrame], None] | None = None,
+    compact_every: int | None = None,
+) -> DataFrame:
     """Apply streamed deliveries to fct_orders by order key, latest extraction winning.
 
     Each micro-batch keeps, per order key, its latest record (ties broken by whole row, so
     arrival order never matters) and logs it; records with a NULL order_id are set aside in
-    their own log. When the job has caught up, the change log is compacted into a new fact
-    version: the fact as it stood when the stream first started, minus every delivered key,
-    plus the latest delivered record of each key. The starting version is remembered in the
-    stream folder, so a restart compacts against the same base.
+    their own log. Compacting writes a new fact version: the fact as it stood when the
+    stream first started, minus every delivered key, plus the latest delivered record of
+    each key. The starting version is remembered in the stream folder, so a restart compacts
+    against the same base. Compaction rewrites the fact, so it runs once the job has caught
+    up and, with compact_every, also after every that many micro-batches; `on_compacted`
+    receives each new fact version (to refresh what is built from it).
     """
     root = wh.stream_checkpoint(name)
     changes_dir, null_dir = posixpath.join(root, "changes"), posixpath.join(root, "null_keys")
     base_path = _remember_base(wh, root)
     typed = _typed_with_time(deliveries_stream)
 
+    def compact() -> DataFrame:
+        changes = _read_epochs(wh, changes_dir, typed.schema)
+        latest = latest_per_key(changes, "order_id", "extracted_at").select(*ORDER_COLUMNS)
+        base = wh.spark.read.parquet(base_path)
+        fact = wh.write_table(replace_by_key(base, latest, "order_id"), *FCT_ORDERS, note=f"stream {name}")
+        if on_compacted is not None:
+            on_compacted(fact)
+        return fact
+
     def log_changes(batch: DataFrame, epoch_id: int) -> None:
         latest_per_key(batch, "order_id", "extracted_at").write.mode("overwrite").parquet(
             _epoch_path(changes_dir, epoch_id)
         )
         batch.where(F.col("order_id").isNull()).write.mode("overwrite").parquet(_epoch_path(null_dir, epoch_id))
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact()
 
     run_until_caught_up(typed, posixpath.join(root, "checkpoint"), log_changes)
-    changes = _read_epochs(wh, changes_dir, typed.schema)
-    latest = latest_per_key(changes, "order_id", "extracted_at").select(*ORDER_COLUMNS)
-    base = wh.spark.read.parquet(base_path)
-    return wh.write_table(replace_by_key(base, latest, "order_id"), *FCT_ORDERS, note=f"stream {name}")
+    return compact()
 
 
 def _typed_with_time(deliveries: DataFrame) -> DataFrame:
@@ -261,12 +277,22 @@ def _remember_base(wh: Warehouse, root: str) -> str:
         return ref.path
 
 
-def stream_customer_revenue(wh: Warehouse, deliveries_stream: DataFrame, name: str) -> DataFrame:
-    """Stream deliveries into the fact, then rebuild rpt_customer_revenue from it and the
-    unchanged dimension, so a restated order counts only with its latest values."""
-    fact = stream_upsert_fct_orders(wh, deliveries_stream, name)
+def stream_customer_revenue(
+    wh: Warehouse, deliveries_stream: DataFrame, name: str, report_every: int | None = None
+) -> DataFrame:
+    """Keep rpt_customer_revenue current while deliveries stream into the fact.
+
+    Every compaction of the streamed fact (after every `report_every` micro-batches, and once
+    the job has caught up) rebuilds the report from that fact version and the unchanged
+    dimension, so a restated order counts only with its latest values.
+    """
     dim = wh.read(*DIM_CUSTOMERS)
-    return wh.write_table(marts.rpt_customer_revenue(dim, fact), *RPT_CUSTOMER_REVENUE, note=f"stream {name}")
+
+    def refresh(fact: DataFrame) -> None:
+        wh.write_table(marts.rpt_customer_revenue(dim, fact), *RPT_CUSTOMER_REVENUE, note=f"stream {name}")
+
+    stream_upsert_fct_orders(wh, deliveries_stream, name, on_compacted=refresh, compact_every=report_every)
+    return wh.read(*RPT_CUSTOMER_REVENUE)
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -100,3 +100,23 @@ def test_single_file_source(spark, warehouse):
     got = streams.stream_daily_revenue(warehouse, stream, "single")
     want = marts.rpt_daily_revenue(marts.fct_orders(staging.stg_orders(read_named_extract(spark, folder, "raw_orders"))))
     assert canon(spark_rows(got)) == canon(spark_rows(want))
+
+
+def test_customer_report_refreshed_during_the_stream(spark, warehouse, landing):
+    folder = data_dir("sf0.001")
+    customers = read_named_extract(spark, folder, "raw_customers")
+    orders = read_named_extract(spark, folder, "raw_orders")
+    deliveries = read_named_extract(spark, folder, "order_deliveries")
+    dim = marts.dim_customers(staging.stg_customers(customers))
+    fact = marts.fct_orders(staging.stg_orders(orders))
+    warehouse.write_tables({jobs.DIM_CUSTOMERS: dim, jobs.FCT_ORDERS: fact}, note="build")
+    _split(spark, deliveries, landing, 3)
+    got = streams.stream_customer_revenue(
+        warehouse, _stream(spark, landing, ORDER_DELIVERIES), "report", report_every=1
+    )
+    typed = staging.stg_orders(deliveries, keep=("extracted_at",))
+    upserted = replace_by_key(fact, latest_per_key(typed).select(*ORDER_COLUMNS))
+    want = marts.rpt_customer_revenue(dim, upserted)
+    assert canon(spark_rows(got)) == canon(spark_rows(want))
+    notes = [r["note"] for r in warehouse.history(*jobs.RPT_CUSTOMER_REVENUE).collect()]
+    assert len(notes) == 4  # after each of the three micro-batches, and once caught up
