@@ -174,7 +174,8 @@ class Warehouse:
 
     def _register(self, ref: TableRef) -> None:
         name = f"{ref.namespace}.{ref.table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ref.namespace}")
+        location = posixpath.join(self.root, "_catalog", f"{ref.namespace}.db")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ref.namespace} LOCATION '{location}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if ref.schema:
             schema = T.StructType.fromJson(json.loads(ref.schema))
