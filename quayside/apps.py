@@ -262,6 +262,16 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.status_transitions(_deliveries(spark, folder), _fct(spark, folder))
 
 
+def orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated before the earliest signup day of their customer."""
+    return quality.orders_before_signup(_fct(spark, folder), _dim(spark, folder))
+
+
+def revenue_amount_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid or shipped orders with a NULL, zero or negative amount, with the reason."""
+    return quality.revenue_amount_violations(_fct(spark, folder))
+
+
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys sent with differing contents, with row and version counts."""
     return quality.customer_key_conflicts(_customers(spark, folder))

@@ -72,6 +72,34 @@ def check_not_null_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out
 
 
+def orders_before_signup(fct: DataFrame, dim: DataFrame) -> DataFrame:
+    """Orders dated before their customer signed up, with the signup day.
+
+    The signup day is the earliest one the dimension holds for the exact customer key, so a
+    repeated customer never multiplies an order. Orders without a date, a matched customer or
+    a known signup day are not reported. The lookup is the skew-safe key join, as a guest
+    account can hold a large share of all orders.
+    """
+    signups = (
+        dim.where(F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("signup_date").alias("signup_date"))
+    )
+    matched = attach_by_key(fct, "customer_id", signups)
+    return matched.where(F.col("order_date") < F.col("signup_date"))
+
+
+def revenue_amount_violations(fct: DataFrame, statuses: Iterable[str] = ("paid", "shipped")) -> DataFrame:
+    """Revenue orders whose amount cannot be right: NULL, zero or negative, with the reason."""
+    reason = (
+        F.when(F.col("amount").isNull(), F.lit("amount_null"))
+        .when(F.col("amount") == 0, F.lit("amount_zero"))
+        .when(F.col("amount") < 0, F.lit("amount_negative"))
+    )
+    revenue = fct.where(F.col("status").isin(*statuses))
+    return revenue.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 # ---------------------------------------------------------------- failure counts
 
 
@@ -482,3 +510,14 @@ QUARANTINE_DELIVERIES_SQL = f"""
 SELECT * FROM (
   SELECT o.*, {_reasons_sql(False)} AS reasons FROM order_deliveries o
 ) WHERE len(reasons) > 0"""
+
+ORDERS_BEFORE_SIGNUP_SQL = MODELS_SQL + """, signups AS (
+  SELECT customer_id, min(signup_date) AS signup_date FROM dim_customers
+  WHERE customer_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY customer_id)
+SELECT f.*, s.signup_date FROM fct_orders f JOIN signups s ON f.customer_id = s.customer_id
+WHERE f.order_date < s.signup_date"""
+
+REVENUE_AMOUNT_VIOLATIONS_SQL = MODELS_SQL + """SELECT *,
+       CASE WHEN amount IS NULL THEN 'amount_null' WHEN amount = 0 THEN 'amount_zero'
+            ELSE 'amount_negative' END AS reason
+FROM revenue_orders WHERE amount IS NULL OR amount <= 0"""

@@ -71,6 +71,8 @@ CASES = [
     (apps.signup_cohort_revenue, reports.SIGNUP_COHORT_REVENUE_SQL),
     (apps.delivery_batch_profile, profiling.DELIVERY_BATCH_PROFILE_SQL),
     (apps.status_transitions, profiling.STATUS_TRANSITIONS_SQL),
+    (apps.orders_before_signup, quality.ORDERS_BEFORE_SIGNUP_SQL),
+    (apps.revenue_amount_violations, quality.REVENUE_AMOUNT_VIOLATIONS_SQL),
 ]
 
 
