@@ -187,3 +187,26 @@ def test_keys_wider_than_the_padding(spark):
     assert got == {"C1200345": 1, "C00042": 0}
     orphans = quality.check_relationships(o, "customer_id", c, "customer_id")
     assert sorted(r["order_id"] for r in orphans.collect()) == ["O2", "O3"]
+
+
+def test_every_listed_space_is_trimmed_but_tabs_and_newlines_stay(spark):
+    from quayside.functions.text import UNICODE_SPACES, trim_spaces
+
+    rows = [(f"{ch}x{ch}",) for ch in UNICODE_SPACES] + [("\tx\n",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(trim_spaces("s")).collect()]
+    assert got == ["x"] * len(UNICODE_SPACES) + ["\tx\n", None]
+    assert len(UNICODE_SPACES) == 17
+
+
+def test_empty_delivery_changes_nothing(spark, warehouse):
+    from quayside.operators import incremental
+    from quayside.plans import jobs
+    from quayside.sources.schemas import ORDER_DELIVERIES
+
+    fact = marts.fct_orders(staging.stg_orders(spark.createDataFrame(ORDERS, RAW_ORDERS)))
+    stored = warehouse.write_table(fact, *jobs.FCT_ORDERS, note="build")
+    empty = spark.createDataFrame([], ORDER_DELIVERIES)
+    updated = jobs.incremental_fct_orders(warehouse, incremental.typed_extract(empty))
+    assert canon(spark_rows(updated)) == canon(spark_rows(stored))
+    replayed = jobs.replay_deliveries(warehouse, empty)
+    assert canon(spark_rows(replayed)) == canon(spark_rows(stored))
