@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.marts import revenue_orders
+from quayside.operators.marts import MODELS_SQL, revenue_orders
 
 # Relative standard deviation of the distinct-count sketch. 0.015 gives 2^13 registers
 # (about 1.15 % standard error), so a 5 % error on a day is over four standard errors away.
@@ -67,3 +67,14 @@ def frequent_customers(fct: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("n") >= F.lit(min_share) * total).select(
         "customer_id", (F.col("n") / total).alias("share_approx")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The heavy-customer shares are exact, so they have a DuckDB statement over the extracts.
+
+FREQUENT_CUSTOMERS_SQL = MODELS_SQL + """, counts AS (
+  SELECT customer_id, count(*) AS n FROM revenue_orders
+  WHERE customer_id IS NOT NULL GROUP BY customer_id),
+total AS (SELECT sum(n) AS t FROM counts)
+SELECT customer_id, CAST(n AS DOUBLE) / t AS share_approx FROM counts, total
+WHERE n >= 0.01 * t"""

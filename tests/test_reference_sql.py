@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from quayside import apps
-from quayside.operators import incremental, marts, profiling, quality, reports, staging
+from quayside.operators import incremental, marts, profiling, quality, reports, sketches, staging
 from quayside.plans import jobs
 from quayside.streaming import jobs as streams
 from tests.helpers import assert_same_rows
@@ -68,6 +68,7 @@ CASES = [
     (apps.run_checks_for_table, quality.RUN_CHECKS_FOR_DAILY_REVENUE_SQL),
     (apps.customers_without_revenue, reports.CUSTOMERS_WITHOUT_REVENUE_SQL),
     (apps.daily_revenue_by_country, reports.DAILY_REVENUE_BY_COUNTRY_SQL),
+    (apps.frequent_customers, sketches.FREQUENT_CUSTOMERS_SQL),
     (apps.signup_cohort_revenue, reports.SIGNUP_COHORT_REVENUE_SQL),
     (apps.delivery_batch_profile, profiling.DELIVERY_BATCH_PROFILE_SQL),
     (apps.status_transitions, profiling.STATUS_TRANSITIONS_SQL),
