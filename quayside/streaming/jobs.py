@@ -247,10 +247,18 @@ def stream_upsert_fct_orders(
         return fact
 
     def log_changes(batch: DataFrame, epoch_id: int) -> None:
-        latest_per_key(batch, "order_id", "extracted_at").write.mode("overwrite").parquet(
-            _epoch_path(changes_dir, epoch_id)
-        )
-        batch.where(F.col("order_id").isNull()).write.mode("overwrite").parquet(_epoch_path(null_dir, epoch_id))
+        # The micro-batch feeds two writes; it is bounded by the trigger size, so it is kept
+        # for the duration of this batch instead of being read from the source twice.
+        batch.persist()
+        try:
+            latest_per_key(batch, "order_id", "extracted_at").write.mode("overwrite").parquet(
+                _epoch_path(changes_dir, epoch_id)
+            )
+            batch.where(F.col("order_id").isNull()).write.mode("overwrite").parquet(
+                _epoch_path(null_dir, epoch_id)
+            )
+        finally:
+            batch.unpersist()
         if compact_every and (epoch_id + 1) % compact_every == 0:
             compact()
 
