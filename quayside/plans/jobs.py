@@ -346,6 +346,7 @@ __all__ = [
     "load_raw_extracts",
     "load_raw_tables",
     "publish_staging_views",
+    "quarantine_orders",
     "rebuild_reports",
     "refresh_from_folder",
     "refresh_warehouse",
