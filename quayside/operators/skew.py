@@ -16,6 +16,7 @@ single task, so one task would read a third of the table. `attach_by_key` avoids
   the partition of one key, and an extra join condition stops a placeholder from matching.
 
 The per-key table must hold at most one row per key (an aggregate or a distinct key list).
+Keys are text, as all keys of the warehouse are; a key of another type is compared as text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JOIN_KEY = "__jk"
-_JOIN_SALT = "__js"
+_NEEDS_LOOKUP = "__lookup"
 _HOT = "__hot"
 
 
@@ -91,13 +92,13 @@ def attach_by_key(
     # column, so a per-key table that is an aggregate by key keeps its partitioning and is
     # not shuffled a second time.
     placeholder = F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"))
-    tagged = tagged.withColumn(_JOIN_SALT, is_cold).withColumn(
-        _JOIN_KEY, F.when(F.col(_JOIN_SALT), F.col(key)).otherwise(placeholder)
+    tagged = tagged.withColumn(_NEEDS_LOOKUP, is_cold).withColumn(
+        _JOIN_KEY, F.when(F.col(_NEEDS_LOOKUP), F.col(key)).otherwise(placeholder)
     )
     cold_values = per_key.select(
         F.col(key).alias(f"{_JOIN_KEY}_r"), *[F.col(c).alias(f"__cold_{c}") for c in values]
     )
-    condition = (F.col(_JOIN_KEY) == F.col(f"{_JOIN_KEY}_r")) & F.col(_JOIN_SALT)
+    condition = (F.col(_JOIN_KEY) == F.col(f"{_JOIN_KEY}_r")) & F.col(_NEEDS_LOOKUP)
     joined = tagged.join(cold_values, condition, "left")
     merged: list[Column] = [F.col(c) for c in rows.columns]
     merged += [F.coalesce(F.col(f"__hot_{c}"), F.col(f"__cold_{c}")).alias(c) for c in values]
