@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 TRAINING_DOCS = 12_000  # labelled texts, of each class, that the lexicon and the model are fitted on
 LEXICON_TERMS = 5_000
+SURPRISE = 16.0  # a term must be e^16 times likelier under its own share of toxic texts
 MISSPELT_FROM = 5  # letters of a term from which one edit is tolerated
 WINDOW = 12  # runs of characters on either side of a hit in which quotation marks are looked for
 REMEMBERED = 500_000  # runs without a term that a task keeps
@@ -88,8 +89,8 @@ class TermFinder:
 class Scanner:
     """Counts the hits in texts, remembering which runs of characters hold no term."""
 
-    def __init__(self, terms: list[str]):
-        self.finder, self.clean, self.found = TermFinder(terms), set(), {}
+    def __init__(self, terms: list[str], ordinary: list[str] = ()):
+        self.finder, self.ordinary, self.clean, self.found = TermFinder(terms), {*ordinary}, set(), {}
 
     def count(self, texts: list[str]) -> list[list[float]]:
         """Per text: direct hits, quoted hits and direct misspelled ones, damped by a logarithm."""
@@ -97,7 +98,8 @@ class Scanner:
         if len(self.clean) > REMEMBERED:
             self.clean.clear()
         for run in set(filterfalse(self.clean.__contains__, chain.from_iterable(runs))) - self.found.keys():
-            hits = [self.finder.find(EDGES.sub("", part)) for part in {run.lower(), *re.split(r"\W+", run.lower())} if part]
+            parts = {EDGES.sub("", run.lower()), *re.split(r"\W+", run.lower())} - self.ordinary
+            hits = [self.finder.find(part) for part in parts]
             if hit := min(filter(None, hits), key=lambda h: h[1], default=None):
                 self.found[run] = hit
             else:
@@ -123,21 +125,22 @@ def quoted(runs: list[str], at: int) -> bool:
     return not any(r.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for r in before[len(before) - 1 - opened : -1])
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Words of sample (text, toxic) whose texts are toxic too often for chance.
 
     Copies of a text would lend weight to all its words; texts that share the least hash of
-    their words, under either of two hash functions, count once.
+    their words, under one of three hash functions, count once. Also returns the ordinary words
+    that are one edit away from a term: they occur in texts that aren't toxic.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     docs = sample.select("toxic", words.alias("words"))
-    for seed in (1, 2):
+    for seed in (1, 2, 3):
         least = F.array_min(F.transform("words", lambda w, seed=seed: F.xxhash64(w, F.lit(seed))))
         docs = docs.withColumn("least", least).dropDuplicates(["least"]).drop("least")
     docs = docs.persist()
     totals = docs.agg(F.count("*"), F.sum("toxic")).first()
     if not totals[1] or totals[0] == totals[1]:
-        return []
+        return [], []
     share = totals[1] / totals[0]
     counts = docs.select("toxic", F.explode("words").alias("word")).where("word <> ''").groupBy("word")
     counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).withColumn("p", F.col("t") / F.col("n"))
@@ -147,17 +150,21 @@ def learn_terms(sample: DataFrame) -> list[str]:
     ).otherwise(0)
     terms = counts.where("p >= 0.8").withColumn("surprise", surprise).where(f"surprise > {SURPRISE}")
     found = [r[0] for r in terms.orderBy(F.desc("surprise"), "word").limit(LEXICON_TERMS).collect()]
-    docs.unpersist()
-    return found
 
+    def near_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = TermFinder(found)
+        for words in batches:
+            yield words[[(hit := finder.find(w)) is not None and hit[1] > 0 for w in words["word"]]]
 
-SURPRISE = 7.0  # a word must be e^7 times likelier under its own share of toxic texts
+    ordinary = [r[0] for r in counts.where("t < n").select("word").mapInPandas(near_terms, "word string").collect()]
+    docs.unpersist()
+    return found, ordinary
 
 
-def _counts(terms: list[str]):
+def _counts(terms: list[str], ordinary: list[str]):
     @F.pandas_udf("array<double>")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scanner = Scanner(terms)
+        scanner = Scanner(terms, ordinary)
         for texts in batches:
             yield pd.Series(scanner.count(texts.tolist()))
 
@@ -180,10 +187,10 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sampled = [known.where(f"toxic = {t}").orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS) for t in (0, 1)]
     chosen = F.broadcast(sampled[0].union(sampled[1]).dropDuplicates(["doc_id"]))
     sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id").persist()
-    terms = learn_terms(sample)
+    terms, ordinary = learn_terms(sample)
     weights, bias = [0.0] * 3, -30.0
     if terms:
-        rows = sample.select("toxic", _counts(terms).alias("counts")).persist()
+        rows = sample.select("toxic", _counts(terms, ordinary).alias("counts")).persist()
         # Toxic texts once more with their terms as if misspelled, so that those have a weight.
         disguised = rows.where("toxic = 1").select("toxic", F.expr("array(0D, counts[1], greatest(counts[0], counts[2]))"))
         train = rows.union(disguised).select(F.col("toxic").cast("double").alias("label"), array_to_vector("counts").alias("features"))
@@ -194,7 +201,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
         share = sample.agg(F.avg("toxic")).first()[0]
         bias = float(np.log(share / (1 - share))) if share and share < 1 else 30.0 if share else bias
     sample.unpersist()
-    counted = docs.select("doc_id", _counts(terms).alias("counts"))
+    counted = docs.select("doc_id", _counts(terms, ordinary).alias("counts"))
     total = sum((F.col("counts")[i] * w for i, w in enumerate(weights)), F.lit(bias))
     scored = counted.select("doc_id", in_held_out_fold().alias("held_out"), (1 / (1 + F.exp(-total))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
