@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import incremental, marts, profiling, quality, reports, sketches, staging, synthetic
+from quayside.operators import history, incremental, marts, profiling, quality, reports, sketches, staging, synthetic
 from quayside.plans import jobs
 from quayside.plans.warehouse import Warehouse, new_version
 from quayside.sources.extracts import extract_path, read_named_extract, stream_extract
@@ -450,6 +450,54 @@ def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.replay_deliveries(wh, _deliveries(spark, folder))
 
 
+# ------------------------------------------------------------------ deliveries and history
+
+
+def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer, with the times from and to which it was valid."""
+    versions = history.customer_history(
+        _customers(spark, folder), read_named_extract(spark, folder, "customer_deliveries")
+    )
+    return _warehouse(spark).write_table(versions, *jobs.CUSTOMER_HISTORY, note="history")
+
+
+def _updated(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    wh = _warehouse(spark)
+    customers = read_named_extract(spark, folder, "customer_deliveries")
+    raw = _customers(spark, folder), _orders(spark, folder)
+    return wh, jobs.update_from_deliveries(wh, *raw, customers, _deliveries(spark, folder))
+
+
+def update_warehouse_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report after all customer and order deliveries were applied."""
+    return _updated(spark, folder)[1]
+
+
+def revenue_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per country where the customer was registered when ordering."""
+    wh, _ = _updated(spark, folder)
+    return history.revenue_by_country_at_order(wh.read(*jobs.FCT_ORDERS), wh.read(*jobs.CUSTOMER_HISTORY))
+
+
+def delivery_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch, how many records arrived only after records of a later batch."""
+    return history.late_arrivals(read_named_extract(spark, folder, "delivery_arrivals"))
+
+
+def check_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """All checks on the stored warehouse that an incremental refresh has left, in a new session."""
+    refresh_warehouse_incremental(spark, folder)
+    return jobs.check_stored_warehouse(spark.newSession(), _warehouse(spark).root)
+
+
+def rebuild_daily_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report alone, rebuilt after deliveries have moved the stored fact on."""
+    wh = _warehouse(spark)
+    _refresh(wh, spark, folder)
+    jobs.incremental_fct_orders(wh, incremental.typed_extract(_deliveries(spark, folder)))
+    return jobs.rebuild_daily_revenue(wh)
+
+
 # ------------------------------------------------------------------ synthetic tables
 
 

@@ -15,8 +15,8 @@ def iso_date(c: Column | str) -> Column:
 
     A plain cast also accepts '2024', '2024-3-5', a leading space or a time suffix, so the
     text must first have the ISO shape: ten characters, dashes at positions 5 and 8, digits
-    at both ends. The cast itself then rejects impossible days such as 2024-02-30 (ANSI
-    mode). This costs a fraction of a pattern-based to_date, which re-parses every string.
+    at both ends. Impossible days such as 2024-02-30 fail too, whatever the session's ANSI
+    setting. This costs a fraction of a pattern-based to_date, which re-parses every string.
     """
     s = F.col(c) if isinstance(c, str) else c
     shaped = (
@@ -27,4 +27,5 @@ def iso_date(c: Column | str) -> Column:
         & _digit(s, 10)
     )
     bad = F.raise_error(F.concat(F.lit("order date is not ISO yyyy-mm-dd: "), s))
-    return F.when(s.isNull() | shaped, s.cast("date")).otherwise(bad.cast("date"))
+    parsed = s.try_cast("date")
+    return F.when(s.isNull() | (shaped & parsed.isNotNull()), parsed).otherwise(bad.cast("date"))

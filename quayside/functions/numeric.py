@@ -10,8 +10,8 @@ addition. Finer amounts only add the rounding of their sub-cent parts.
 
 Both halves are plain long and double aggregates, so they stay inside whole-stage code
 generation and cost little more than a double sum (a decimal(28,6) sum costs about twice
-as much). In ANSI mode (the Spark default) a NaN or infinite amount fails the cast to long,
-so such a value stops the job instead of silently vanishing from a total.
+as much). A NaN or infinite amount stops the job, whatever the session's ANSI setting, instead
+of silently vanishing from a total.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ def _col(c: Column | str) -> Column:
 
 def cents(c: Column | str) -> Column:
     """Whole cents of an amount, rounded half away from zero; fails on NaN or infinity."""
-    return F.round(_col(c) * F.lit(100)).cast("long")
+    amount = _col(c)
+    finite = F.abs(amount) < F.lit(float("inf"))  # NaN is larger than infinity
+    bad = F.raise_error(F.concat(F.lit("amount is not finite: "), amount.cast("string"))).cast("long")
+    return F.when(amount.isNull() | finite, F.round(amount * F.lit(100)).cast("long")).otherwise(bad)
 
 
 def exact_sum(c: Column | str) -> Column:

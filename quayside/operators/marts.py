@@ -60,13 +60,11 @@ def rpt_customer_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
 
     Orders with a NULL or unknown customer_id count nowhere; a NULL dimension key matches
     nothing. Orders are aggregated first, so the join sees one row per customer on the order
-    side however skewed the orders are; dimension rows with a NULL key are spread over all
-    reducers instead of meeting on one.
+    side however skewed the orders are; dimension rows with a NULL or often repeated key are
+    spread over all tasks instead of meeting in one.
     """
     totals = customer_order_totals(revenue_orders(fct)).where(F.col("customer_id").isNotNull())
-    joined = attach_by_key(
-        dim.select("customer_id", "full_name", "country"), "customer_id", totals, detect_hot=False
-    )
+    joined = attach_by_key(dim.select("customer_id", "full_name", "country"), "customer_id", totals)
     return joined.select(
         "customer_id",
         "full_name",

@@ -29,13 +29,13 @@ STG_CUSTOMER_COLUMNS = [
 ]
 
 
-def stg_customers(raw: DataFrame, *, clean_names: bool = False) -> DataFrame:
+def stg_customers(raw: DataFrame, *, clean_names: bool = False, keep: Iterable[str] = ()) -> DataFrame:
     """Clean customer records one to one.
 
     Names are trimmed of spaces (tabs stay), email is lower-cased and country upper-cased,
     both untrimmed; signup_date is typed as a date and full_name is built from the trimmed
     names. With clean_names, first name, last name and email are lower-cased and trimmed
-    first, and full_name is built from those.
+    first, and full_name is built from those. Columns named in `keep` are carried through.
     """
     if clean_names:
         first, last, email = clean_text("first_name"), clean_text("last_name"), clean_text("email")
@@ -49,6 +49,7 @@ def stg_customers(raw: DataFrame, *, clean_names: bool = False) -> DataFrame:
         F.upper("country").alias("country"),
         F.col("signup_date").cast("date").alias("signup_date"),
         full_name(first, last).alias("full_name"),
+        *[F.col(c) for c in keep],
     )
 
 

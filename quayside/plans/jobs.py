@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import marts, staging
+from quayside.operators import history, marts, staging
 from quayside.operators.incremental import (
     apply_incremental,
     replace_by_key,
@@ -57,6 +57,9 @@ WAREHOUSE_TABLES = (
 
 CLEAN_ORDERS = ("quality", "clean_orders")
 QUARANTINED_ORDERS = ("quality", "quarantined_orders")
+CUSTOMER_HISTORY = (ANALYTICS, "customer_history")
+DELIVERIES_WITHOUT_KEY = ("quality", "deliveries_without_key")
+CHECK_RESULTS = ("quality", "check_results")
 
 REPLAY_NOTE = "replay batch "
 
@@ -215,6 +218,47 @@ def refresh_from_folder(wh: Warehouse, folder: str, *, raise_on_failure: bool =
     )
 
 
+def update_from_deliveries(
+    wh: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame, customers: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """Bring the whole warehouse up to date from later customer and order deliveries.
+
+    The dimension holds each customer's current version, the fact the latest record of every
+    delivered order. Deliveries without an order_id are set aside. Applying the same deliveries
+    again, in any order, changes nothing. The declared checks run last; their summary is stored
+    and doesn't stop the job. Returns the customer report.
+    """
+    load_raw_tables(wh, raw_customers, raw_orders)
+    stored = wh.write_table(history.customer_history(raw_customers, customers), *CUSTOMER_HISTORY, note="deliveries")
+    typed = staging.stg_orders(orders, keep=["extracted_at"])
+    base = marts.fct_orders(staging.stg_orders(raw_orders))
+    tables = wh.write_tables(
+        {
+            DIM_CUSTOMERS: stored.where("is_current").select(*marts.DIM_CUSTOMER_COLUMNS),
+            FCT_ORDERS: replace_by_key(base, history.latest_deliveries(typed)),
+            DELIVERIES_WITHOUT_KEY: orders.where("order_id IS NULL"),
+        },
+        note="deliveries",
+    )
+    report = marts.rpt_customer_revenue(tables[DIM_CUSTOMERS], tables[FCT_ORDERS])
+    daily = marts.rpt_daily_revenue(tables[FCT_ORDERS])
+    reports = wh.write_tables({RPT_CUSTOMER_REVENUE: report, RPT_DAILY_REVENUE: daily}, note="deliveries")
+    wh.write_table(run_warehouse_checks(wh), *CHECK_RESULTS, note="deliveries")
+    return reports[RPT_CUSTOMER_REVENUE]
+
+
+def rebuild_daily_revenue(wh: Warehouse) -> DataFrame:
+    """Rebuild only the daily revenue report, from the stored fact."""
+    return wh.write_table(marts.rpt_daily_revenue(wh.read(*FCT_ORDERS)), *RPT_DAILY_REVENUE, note="rebuild")
+
+
+def check_stored_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Run all checks on a warehouse as it is stored; no extract is read, no table changed."""
+    wh = Warehouse(spark, root)
+    publish_staging_views(wh)
+    return run_extended_checks(wh)
+
+
 def incremental_fct_orders(wh: Warehouse, extract: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Update the stored fact from a typed order extract with the date-based rule.
 

@@ -53,9 +53,9 @@ def default_location(spark: SparkSession) -> str:
     """Warehouse root for this session.
 
     `spark.quayside.warehouse.dir` when set, else a folder inside the shared
-    `spark.checkpoint.dir` the cluster names, else a folder inside the session's catalog
-    warehouse (`spark.sql.warehouse.dir`). All three are settings of the session; nothing
-    falls back to a temporary folder of the machine that runs the driver.
+    `spark.checkpoint.dir` the cluster names. A local session may also do with a folder inside
+    its catalog warehouse (`spark.sql.warehouse.dir`); on a cluster, whose machines may not
+    see that one, a missing setting is an error.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
@@ -63,6 +63,8 @@ def default_location(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return posixpath.join(shared, "quayside-warehouse")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "quayside-warehouse")
 
 
@@ -176,6 +178,13 @@ class Warehouse:
         name = f"{ref.namespace}.{ref.table}"
         location = posixpath.join(self.root, "_catalog", f"{ref.namespace}.db")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ref.namespace} LOCATION '{location}'")
+        if ref.schema and self.spark.catalog.tableExists(name):
+            stored = [(f.name, f.dataType) for f in T.StructType.fromJson(json.loads(ref.schema))]
+            if stored == [(f.name, f.dataType) for f in self.spark.table(name).schema]:
+                # Readers find the table at any time: one version before, the next one after.
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{ref.path}'")
+                self.spark.catalog.refreshTable(name)
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if ref.schema:
             schema = T.StructType.fromJson(json.loads(ref.schema))

@@ -8,6 +8,7 @@ column is enforced) and refuse a mismatch, so a wrong delivery never reaches the
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,14 +33,24 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
-    """Read one extract and check it against its declared schema.
+    """Read one extract and check every file of it against its declared schema.
 
-    Reading the footer schema first (no data is scanned) catches a renamed or retyped column;
-    the rows are then read through the checked frame, so filters and column pruning still
-    reach the Parquet scan.
+    Spark takes the schema of a folder from one file and fills columns that others lack with
+    NULL, so each footer is read by a small job of its own, several at a time. No data is
+    scanned, and filters and column pruning still reach the Parquet scan.
     """
-    df = spark.read.parquet(path)
-    return check_schema(df, schema, what or path)
+    df = check_schema(spark.read.parquet(path), schema, what or path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda f: check_schema(spark.read.parquet(f), schema, f).schema, files))
+    return df
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 def extract_path(folder: str, name: str) -> str:
@@ -60,13 +71,13 @@ def stream_extract(
 ) -> DataFrame:
     """Read an extract as a stream: every file that lands in the folder is processed once.
 
-    `path` is either a folder that receives files or a single file; a single file is watched
-    through its folder with a file-name filter.
+    `path` is either a folder that receives files or a single file. A single file cannot be
+    watched itself, so its folder is, with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder

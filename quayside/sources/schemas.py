@@ -39,6 +39,18 @@ ORDER_DELIVERIES = T.StructType(
     ]
 )
 
+CUSTOMER_DELIVERIES = T.StructType(RAW_CUSTOMERS.fields + [T.StructField("extracted_at", T.TimestampType())])
+
+# Landing log of the order deliveries: a higher arrival_no was received later.
+DELIVERY_ARRIVALS = T.StructType(
+    [
+        T.StructField("arrival_no", T.LongType()),
+        T.StructField("order_id", S),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("extracted_at", T.TimestampType()),
+    ]
+)
+
 # Typed order rows: staging, the fact and everything merged into it.
 ORDERS = T.StructType(
     [
@@ -64,6 +76,8 @@ EXTRACT_SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_orders": RAW_ORDERS,
     "order_deliveries": ORDER_DELIVERIES,
+    "customer_deliveries": CUSTOMER_DELIVERIES,
+    "delivery_arrivals": DELIVERY_ARRIVALS,
 }
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]

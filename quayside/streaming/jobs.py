@@ -82,10 +82,15 @@ def stream_daily_revenue(wh: Warehouse, orders_stream: DataFrame, name: str) ->
         .agg(F.count(F.lit(1)).alias("nb_orders"), exact_sum("amount").alias("total_revenue"))
     )
 
+    note = f"stream {name} batch "
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        wh.write_table(batch, *RPT_DAILY_REVENUE, note=f"stream {name} batch {epoch_id}")
+        wh.write_table(batch, *RPT_DAILY_REVENUE, note=f"{note}{epoch_id}")
 
     run_until_caught_up(report, wh.stream_checkpoint(name), publish, output_mode="complete")
+    if wh.history(*RPT_DAILY_REVENUE).where(F.col("note").startswith(note)).isEmpty():
+        # Nothing has ever arrived: the report is empty, not what another job left there.
+        wh.write_table(wh.spark.createDataFrame([], report.schema), *RPT_DAILY_REVENUE, note=f"stream {name}")
     return wh.read(*RPT_DAILY_REVENUE)
 
 
@@ -225,23 +230,23 @@ def stream_upsert_fct_orders(
 
     Each micro-batch keeps, per order key, its latest record (ties broken by whole row, so
     arrival order never matters) and logs it; records with a NULL order_id are set aside in
-    their own log. Compacting writes a new fact version: the fact as it stood when the
-    stream first started, minus every delivered key, plus the latest delivered record of
-    each key. The starting version is remembered in the stream folder, so a restart compacts
-    against the same base. Compaction rewrites the fact, so it runs once the job has caught
+    their own log. Compacting writes a new fact version: the newest version that this stream
+    did not write itself, minus every delivered key, plus the latest delivered record of
+    each key. Orders that another job adds to the fact therefore stay when the stream
+    restarts. Compaction rewrites the fact, so it runs once the job has caught
     up and, with compact_every, also after every that many micro-batches; `on_compacted`
     receives each new fact version (to refresh what is built from it).
     """
     root = wh.stream_checkpoint(name)
     changes_dir, null_dir = posixpath.join(root, "changes"), posixpath.join(root, "null_keys")
-    base_path = _remember_base(wh, root)
+    note = f"stream {name}"
+    _base(wh, note)
     typed = _typed_with_time(deliveries_stream)
 
     def compact() -> DataFrame:
         changes = _read_epochs(wh, changes_dir, typed.schema)
         latest = latest_per_key(changes, "order_id", "extracted_at").select(*ORDER_COLUMNS)
-        base = wh.spark.read.parquet(base_path)
-        fact = wh.write_table(replace_by_key(base, latest, "order_id"), *FCT_ORDERS, note=f"stream {name}")
+        fact = wh.write_table(replace_by_key(_base(wh, note), latest, "order_id"), *FCT_ORDERS, note=note)
         if on_compacted is not None:
             on_compacted(fact)
         return fact
@@ -271,18 +276,13 @@ def _typed_with_time(deliveries: DataFrame) -> DataFrame:
     return stg_orders(deliveries, keep=("extracted_at",))
 
 
-def _remember_base(wh: Warehouse, root: str) -> str:
-    """Path of the fact version the stream started from, recorded on first start."""
-    marker = posixpath.join(root, "base")
-    spark = wh.spark
-    try:
-        return spark.read.json(marker).first()["path"]
-    except AnalysisException:
-        ref = wh.current(*FCT_ORDERS)
-        if ref is None:
-            raise LookupError("fct_orders must exist before deliveries are streamed into it")
-        spark.createDataFrame([(ref.path,)], "path string").coalesce(1).write.mode("errorifexists").json(marker)
-        return ref.path
+def _base(wh: Warehouse, note: str) -> DataFrame:
+    """The newest fact version that was not committed under the stream's note."""
+    others = wh.history(*FCT_ORDERS).where(~F.col("note").eqNullSafe(note))
+    newest = others.agg(F.max_by("path", "version")).first()[0]
+    if newest is None:
+        raise LookupError("fct_orders must exist before deliveries are streamed into it")
+    return wh.spark.read.parquet(newest)
 
 
 def stream_customer_revenue(

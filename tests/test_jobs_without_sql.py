@@ -47,7 +47,7 @@ def test_generated_tables_follow_the_extract_sizes(spark, folder):
 
 
 def _u(seed, field, ident):
-    return (int(hashlib.md5(f"{seed}:{field}:{ident}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+    return (int(hashlib.md5(f"{seed}:{field}:{ident}".encode()).hexdigest()[:13], 16) + 0.5) / 2**52
 
 
 def test_orphan_demo_returns_exactly_the_changed_rows(spark, folder):
