@@ -207,14 +207,14 @@ def decode(page: Page, log_odds: np.ndarray) -> str:
 
 
 def variations(html: str, turn: int) -> Iterator[tuple[str, bool]]:
-    """A page, the page with running text in other elements than p, and the page with paragraphs
+    """A page, the page with running text in other elements than p, and the page with blocks
     of a few letters and long remarks inside its article; and whether each can be told apart
     without names in the markup."""
     yield html, True
     yield re.sub(r"(</?)p\b", r"\1blockquote", html), True
     paragraph = max(re.findall(r"<p>[^<]+", html), key=len, default="<p>")
     aside = f'<div class="{sorted(ASIDE_WORDS)[turn % len(ASIDE_WORDS)]}">{paragraph}</p>{paragraph}</p></div>'
-    short = re.sub(r"(<p>[^<]{1,3})[^<]*", r"\1", html)
+    short = re.sub(r"(<(?:p|h\d)>[^<]{1,3})[^<]*", r"\1", html)
     yield re.sub("(?=</(article|main)>)", lambda _: aside, short, count=1), False
 
 

@@ -15,7 +15,7 @@ from quayside.llm.bpe import default_tokenizer, encode
 CAPACITY = 4096
 BLOCK = 256  # sequences that are filled together
 LINEAR_COST = 4096  # cost of a token besides attention, in units of one attended pair
-PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -56,7 +56,7 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence = TaskContext.get().partitionId() << 33
-        block: list[tuple[int, int, bytes, int]] = []  # doc_id, start, ids, tokens of the document
+        block: list[tuple[str | None, int, bytes, int]] = []  # doc_id, start, ids, tokens of the document
         tokens = 0
 
         def filled() -> pd.DataFrame:
@@ -82,7 +82,9 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         if block:
             yield filled()
 
-    return encoded.select("doc_id", "ids").mapInPandas(fill, PIECES)
+    # As text, large ids keep all digits beside a NULL one.
+    pieces = encoded.select(F.col("doc_id").cast("string"), "ids").mapInPandas(fill, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: int = CAPACITY) -> DataFrame:

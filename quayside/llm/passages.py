@@ -154,7 +154,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     {"anchor": _signed(anchor), "variant": _signed(variant), "doc_id": ids, "start": start, "windows": count}
                 )
 
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    texts = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     every = texts.mapInPandas(runs, "anchor long, variant long, doc_id long, start int, windows int")
     variants = every.groupBy("anchor", "variant").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "windows")).alias("at")
@@ -218,7 +218,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_spacing: bool = F
     too, and windows are judged on the given texts. text holds the words left, joined by single
     spaces; with keep_spacing, a text that loses nothing stays as it is. Adds n_words, the words
     before, and n_removed. NULL texts have no words and become empty, or stay NULL with
-    keep_spacing. doc_id must be unique; other columns are kept, but for two of those names.
+    keep_spacing. doc_id must be unique; texts without one are neither searched nor changed. Other columns
+    are kept, but for those named n_words and n_removed.
     """
 
     @F.pandas_udf("text string, n_words long, n_removed long")

@@ -177,6 +177,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     one part, 40 bytes each.
     """
     spark = distinct.sparkSession
+    distinct = distinct.where("node IS NOT NULL")
     sample = [r[0] for r in distinct.select("bits").orderBy(F.xxhash64("bits")).limit(PLANNING_SAMPLE).collect()]
     parts = plan_parts(np.array(sample, np.int64), distinct.count(), max_distance)
     flips = [(i, _signed(p.mask), _signed(f), f != 0) for i, p in enumerate(parts) for f in p.flips]
@@ -196,7 +197,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
 
     Texts are linked if their fingerprints differ in at most max_distance bits; component_id is
     the smallest doc_id reachable over links. Texts without words share fingerprint 0 and so a
-    component. Other columns are ignored; rows with equal doc_id each give a row.
+    component. Other columns are ignored; rows with equal doc_id each give a row, and so do rows
+    without one, which never name a component.
     """
     prints = stored(fingerprints(docs, shingle))
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")))

@@ -77,7 +77,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
     occur. Other columns are ignored.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
-    usable = F.expr("label IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
+    usable = F.expr("vec_id IS NOT NULL AND label IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     rows = vectors.select("vec_id", "label", values.alias("embedding"), F.coalesce(usable, F.lit(False)).alias("usable"))
     largest = F.array_max(F.transform("embedding", F.abs))
     rows = rows.withColumn("usable", F.col("usable") & F.coalesce(largest > 0, F.lit(False)))

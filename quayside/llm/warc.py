@@ -36,8 +36,10 @@ def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
     """pages (page_id, url, payload) with refers_to: the smallest page_id of an equal payload.
 
     It is NULL for that page itself, for payloads without copies and for those of fewer than
-    `smallest` bytes. Only digests are grouped; one row per copy is joined to the pages.
+    `smallest` bytes. Only digests are grouped; one row per copy is joined to the pages. Pages without a page_id, which no
+    record could name, are left out; other columns are ignored.
     """
+    pages = pages.where("page_id IS NOT NULL").select("page_id", "url", "payload")
     digest = F.unhex(F.sha2("payload", 256))
     large = pages.where(F.octet_length("payload") >= smallest).select("page_id", digest.alias("digest"))
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
@@ -46,7 +48,7 @@ def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
     return keyed.join(copies.distinct(), ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """One WARC record: the page as an HTTP response, or a revisit of an equal one."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
@@ -88,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         task = TaskContext.get()
         rows = (row for b in batches for row in zip(b["page_id"], b["url"], b["payload"], b["refers_to"], strict=True))
         records = (
-            record(int(i), url, bytes(payload or b""), None if pd.isna(to) else int(to), date) for i, url, payload, to in rows
+            record(i, url, bytes(payload or b""), to, date) for i, url, payload, to in rows
         )
         number, first = 0, next(records, None)
         while first is not None:
@@ -115,7 +117,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             number += 1
             yield pd.DataFrame({"path": [path], "records": [count]})
 
-    return stored(pages.select("page_id", "url", "payload", "refers_to").mapInPandas(write, "path string, records long"))
+    # As text, large ids keep all digits beside a NULL one.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to")]
+    return stored(pages.select(ids[0], "url", "payload", ids[1]).mapInPandas(write, "path string, records long"))
 
 
 def read_archive(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -165,7 +169,7 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-        return pd.DataFrame(rows, columns=names[: 6 + payloads]).astype({"refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=names[: 6 + payloads], dtype=object)
 
     tasks = max(archives.count(), 1)
     return archives.select("path").repartition(tasks, "path").mapInPandas(read, RECORDS + ", payload binary" * payloads)
