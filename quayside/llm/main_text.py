@@ -190,6 +190,17 @@ class Trees:
         return 2 * total
 
 
+@dataclass
+class Scorer:
+    """Trees for pages that mark their article, and others for pages that don't."""
+
+    marked: Trees
+    plain: Trees
+
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        return np.where(rows[:, SHOWN] > 0, self.marked.log_odds(rows), self.plain.log_odds(rows))
+
+
 def decode(page: Page, log_odds: np.ndarray) -> str:
     """The blocks of accepted nodes, one per line.
 
@@ -218,7 +229,7 @@ def variations(html: str, turn: int) -> Iterator[tuple[str, bool]]:
     yield re.sub("(?=</(article|main)>)", lambda _: aside, short, count=1), False
 
 
-def train(pages: DataFrame) -> Trees:
+def train(pages: DataFrame) -> Scorer:
     """Trees fitted on the nodes of at most TRAINING_PAGES pages that mark their article.
 
     Without such pages there are no trees, and all text is kept.
@@ -237,14 +248,18 @@ def train(pages: DataFrame) -> Trees:
 
     sample = pages.where("html IS NOT NULL").select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(TRAINING_PAGES)
     found = sample.mapInPandas(nodes, "label double, row array<double>").persist()
-    trees = []
-    if found.select("label").distinct().count() == 2:
-        classifier = GBTClassifier(maxIter=15, maxDepth=5, stepSize=0.3, seed=3)
-        return Trees.of(classifier.fit(found.select("label", array_to_vector("row").alias("features"))))
-    return Trees(trees)
+    rows = found.select("label", array_to_vector("row").alias("features"), (F.col("row")[SHOWN] > 0).alias("marked"))
+    both = rows.groupBy("marked").agg(F.count_distinct("label").alias("n")).where("n = 2").count() == 2
+    # Names in the markup tell nearly all; without them it takes more trees.
+    fitted = [
+        Trees.of(GBTClassifier(maxIter=n, maxDepth=4, stepSize=0.3, seed=3).fit(rows.where(which))) if both else Trees([])
+        for which, n in (("marked", 3), ("NOT marked", 12))
+    ]
+    found.unpersist()
+    return Scorer(*fitted)
 
 
-def main_text(pages: DataFrame, trees: Trees | None = None) -> DataFrame:
+def main_text(pages: DataFrame, trees: Scorer | None = None) -> DataFrame:
     """(page_id, url, text) for every row of pages (page_id, url, html).
 
     text holds the main text, a line per block, with character references decoded and white
