@@ -15,7 +15,7 @@ import re
 import unicodedata
 from array import array
 from bisect import bisect
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 NO_MERGE = 1 << 62
 SHORT = 64  # bytes of a word up to which the ranks are scanned; longer ones use a queue
 TOGETHER = 4096  # words of similar length that are merged together
-REMEMBERED = 500_000  # runs whose ids a task keeps from one batch of texts to the next
+AT_ONCE = 256  # texts whose words lie in memory together
+REMEMBERED = 300_000  # runs whose ids a task keeps from one batch of texts to the next
 # Unicode white space. str.split() without arguments also splits at U+001C to U+001F.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -135,8 +136,11 @@ class Encoder:
         self.marks = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
+        return [ids for at in range(0, len(texts), AT_ONCE) for ids in self._encode(texts[at : at + AT_ONCE])]
+
+    def _encode(self, texts: Iterable[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
         runs = [[r for r in SPACES.split(t) if r] if SEPARATORS.search(t) else t.split() for t in texts]
         if len(self.known) > REMEMBERED:

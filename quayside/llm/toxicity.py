@@ -23,7 +23,8 @@ LEXICON_TERMS = 5_000
 SURPRISE = 16.0  # a term must be e^16 times likelier under its own share of toxic texts
 MISSPELT_FROM = 5  # letters of a term from which one edit is tolerated
 WINDOW = 12  # runs of characters on either side of a hit in which quotation marks are looked for
-REMEMBERED = 500_000  # runs without a term that a task keeps
+AT_ONCE = 256  # texts whose words lie in memory together
+REMEMBERED = 300_000  # runs without a term that a task keeps
 OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
 EDGES = re.compile(r"^\W+|[\W_]+$")
 Hit = tuple[str, int]  # term, edits
@@ -94,6 +95,9 @@ class Scanner:
 
     def count(self, texts: list[str]) -> list[list[float]]:
         """Per text: direct hits, quoted hits and direct misspelled ones, damped by a logarithm."""
+        return [c for at in range(0, len(texts), AT_ONCE) for c in self._count_all(texts[at : at + AT_ONCE])]
+
+    def _count_all(self, texts: list[str]) -> list[list[float]]:
         runs = [t.split() for t in texts]
         if len(self.clean) > REMEMBERED:
             self.clean.clear()
