@@ -3,6 +3,8 @@ joining and use a bounded top-k."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quayside import apps
@@ -50,9 +52,9 @@ def test_customer_report_aggregates_before_joining(spark):
     assert "TakeOrderedAndProject" in _plan(df)
 
 
-def test_customer_report_shuffles_only_twice_without_broadcasts(spark):
-    """At scale neither side is broadcast: the orders aggregate's partitioning by customer
-    must feed the join directly, leaving one exchange per side."""
+def test_customer_report_shuffles_orders_once_without_broadcasts(spark):
+    """Often repeated dimension keys and all others look up the same aggregated orders, whose
+    partitioning by customer feeds both joins from one exchange."""
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
@@ -62,10 +64,10 @@ def test_customer_report_shuffles_only_twice_without_broadcasts(spark):
         dim = marts.dim_customers(staging.stg_customers(read_named_extract(spark, folder, "raw_customers")))
         fct = marts.fct_orders(staging.stg_orders(read_named_extract(spark, folder, "raw_orders")))
         df = marts.rpt_customer_revenue(dim, fct)
-        df.write.format("noop").mode("overwrite").save()
+        df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
-        assert plan.count("Exchange hashpartitioning") == 2
+        assert re.search(r"ReusedExchange \[customer_id#\d+, count", plan)
     finally:
         for k, v in saved.items():
             if v is None:
