@@ -28,7 +28,7 @@ NO_MERGE = 1 << 62
 SHORT = 64  # bytes of a word up to which the ranks are scanned; longer ones use a queue
 TOGETHER = 4096  # words of similar length that are merged together
 AT_ONCE = 256  # texts whose words lie in memory together
-REMEMBERED = 300_000  # runs whose ids a task keeps from one batch of texts to the next
+REMEMBERED = 300_000  # runs, and words within them, whose ids a task keeps from one batch of texts to the next
 # Unicode white space. str.split() without arguments also splits at U+001C to U+001F.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -127,7 +127,10 @@ def merge_long_word(parts: list[int], merges: dict[int, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes texts, keeping the ids of every run of characters without white space."""
+    """Encodes texts, keeping the ids of runs of characters without white space and of their words.
+
+    One word stands in many runs: capitalised, before a comma, in quotation marks.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.table = vocabulary, MergeTable(vocabulary.merges)
@@ -135,6 +138,7 @@ class Encoder:
         self.words = regex.compile(vocabulary.pattern + "| ")
         self.marks = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
@@ -160,7 +164,10 @@ class Encoder:
             # Lower-cased letter by letter: a final sigma has no form of its own here.
             joined = unicodedata.normalize("NFC", joined).replace("\u03a3", "\u03c3")
         words = self.words.findall(joined.lower())
-        ids = self._encode_words({*words} - {" "})
+        if len(self.known_words) > REMEMBERED:
+            self.known_words.clear()
+        ids = self.known_words
+        ids.update(self._encode_words({*words} - ids.keys() - {" "}))
         ends = [*(i for i, w in enumerate(words) if w == " "), len(words)]
         for run, start, end in zip(runs, [0, *(e + 1 for e in ends)], ends, strict=False):
             self.known[run] = b"".join([ids[w] for w in words[start:end]])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.bpe import default_tokenizer, encode
+from quayside.llm.bpe import AT_ONCE, Encoder, Vocabulary, default_tokenizer
 
 CAPACITY = 4096
 BLOCK = 256  # sequences that are filled together
@@ -45,13 +45,12 @@ def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int,
     return pieces
 
 
-def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of all documents of encoded (doc_id, ids), each with its place in a sequence.
+def _pack(rows: DataFrame, ids_of: Callable[[Iterator[pd.DataFrame]], Iterator[tuple]], capacity: int) -> DataFrame:
+    """Pieces of the documents that ids_of finds in batches of rows, as lists of doc_id and of ids.
 
-    ids are little-endian 32-bit integers; documents without ids have no piece. Every task
-    packs the documents that it reads, about BLOCK sequences at a time, so nothing is shuffled
-    and memory is bounded. The end of a block's last document begins the next block, and only
-    the last block of a task has sequences shorter than capacity.
+    Every task packs the documents that it reads, about BLOCK sequences at a time, so nothing is
+    shuffled and memory is bounded. The end of a block's last document begins the next block, and
+    only the last block of a task has sequences shorter than capacity.
     """
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,8 +67,8 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             sequence += max((r[4] for r in rows), default=sequence) - sequence + 1
             return pd.DataFrame(rows, columns=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].tolist(), batch["ids"], strict=True):
+        for doc_ids, texts in ids_of(batches):
+            for doc_id, ids in zip(doc_ids, texts, strict=True):
                 count, start = len(ids) // 4, 0
                 while tokens + count - start >= BLOCK * capacity:
                     end = start + BLOCK * capacity - tokens
@@ -83,14 +82,34 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield filled()
 
     # As text, large ids keep all digits beside a NULL one.
-    pieces = encoded.select(F.col("doc_id").cast("string"), "ids").mapInPandas(fill, PIECES)
+    pieces = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(fill, PIECES)
     return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Pieces of all documents of encoded (doc_id, ids), each with its place in a sequence.
+
+    ids are little-endian 32-bit integers; documents without ids have no piece.
+    """
+    return _pack(encoded.select("doc_id", "ids"), lambda batches: ((b["doc_id"].tolist(), b["ids"]) for b in batches), capacity)
+
+
 def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: int = CAPACITY) -> DataFrame:
-    """Encodes docs (doc_id, text), appends end_token to every document and packs them."""
-    end = F.lit(end_token.to_bytes(4, "little"))
-    return pack(encode(docs, tokenizer).select("doc_id", F.concat("ids", end).alias("ids")), capacity)
+    """Encodes docs (doc_id, text), appends end_token to every document and packs them.
+
+    Texts are encoded where they are packed, so that a task holds the ids of one block only.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
+    end = end_token.to_bytes(4, "little")
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        encoder = Encoder(vocabulary.value)
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch[at : at + AT_ONCE]
+                yield some["doc_id"].tolist(), [ids + end for ids in encoder.encode(some["text"].tolist())]
+
+    return _pack(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), encoded, capacity)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
