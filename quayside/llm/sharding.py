@@ -43,15 +43,18 @@ def _by_capacity(position: str, capacity: list[int]):
 
 
 def balanced_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """(doc_id, shard, slot) for docs (doc_id, key): documents with equal keys are linked.
+    """docs (doc_id, key, ...) with shard and slot in place of key: documents with equal keys are linked.
 
     Numbers of documents per shard are at most one apart; slot numbers a shard's documents from
-    0. A group larger than a shard fills several. doc_id must be unique; NULL keys have no links.
+    0. A group larger than a shard fills several. Every row has a place of its own, also where
+    doc_id is repeated or NULL; NULL keys have no links. Other columns are kept, but for those
+    named shard and slot; as every pass writes them again, they should be few and short.
     """
+    kept = F.struct(*(F.col(c) for c in docs.columns if c not in ("key", "shard", "slot"))).alias("row")
     n = docs.count()
     buckets = n // NUMBERED_TOGETHER // 16 + 1
     quota = [n // shards + (s < n % shards) for s in range(shards)]
-    state = docs.select("doc_id", "key", F.expr(f"int(pmod(xxhash64(doc_id), {shards}))").alias("shard"))
+    state = docs.select("doc_id", "key", kept, F.expr(f"int(pmod(xxhash64(doc_id), {shards}))").alias("shard"))
     split = None
     for _ in range(PASSES):
         votes = state.where("key IS NOT NULL").groupBy("key", "shard").agg(F.count("*").alias("n"))
@@ -67,27 +70,24 @@ def balanced_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         taken = dict(asking.where("accepted").groupBy("want").count().collect())
         free = [q - taken.get(s, 0) for s, q in enumerate(quota)]
         rest = numbered(asking.where("NOT accepted").withColumn("all_", F.lit(0)), "all_", "key", "turn", buckets)
-        moved = asking.where("accepted").selectExpr("doc_id", "key", "want AS shard")
-        state = stored(moved.union(rest.select("doc_id", "key", _by_capacity("turn", free).alias("shard"))))
+        moved = asking.where("accepted").selectExpr("doc_id", "key", "row", "want AS shard")
+        state = stored(moved.union(rest.select("doc_id", "key", "row", _by_capacity("turn", free).alias("shard"))))
         before, split = split, state.where("key IS NOT NULL").groupBy("key").agg(F.count_distinct("shard").alias("s")).agg(F.sum("s")).first()[0]
         if split == before:
             break
-    return numbered(state, "shard", "key", "slot", buckets).select("doc_id", "shard", "slot")
+    return numbered(state, "shard", "key", "slot", buckets).select("row.*", "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard of every document; equal texts are linked and NULL counts as an empty text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = stored(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.unhex(F.md5(text)).alias("key"),
-        )
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.md5(text)).alias("key"),
     )
-    placed = rows.drop("key").join(balanced_shards(rows.select("doc_id", "key")), "doc_id")
-    return placed.select(
+    return balanced_shards(stored(rows)).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

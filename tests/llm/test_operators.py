@@ -190,6 +190,14 @@ def test_shards_are_even_and_keep_copies_together(docs, texts, none):
     assert len(copies) == 1 and sharding.balanced_shards(none.select("doc_id", "key")).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_have_places_of_their_own(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")] * 3
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sharding.sharded_documents(spark, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(i for i, _ in rows)
+    assert len({(r["shard"], r["slot"]) for r in got}) == len(rows)
+
+
 def test_terms_are_found_within_one_edit():
     finder = toxicity.TermFinder(["idiot", "scum", "clown"])
     for word, hit in {"idiot": 0, "idot": 1, "idioot": 1, "id1ot": 1, "diot": 1, "scum": 0, "scun": None, "crown": 1, "cow": None, "": None}.items():
