@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.marts import MODELS_SQL
-from quayside.operators.skew import attach_by_key, key_counts, with_key_match
+from quayside.operators.skew import attach_by_key, key_counts, with_key_match, with_rare_key_flag
 from quayside.sources.schemas import CHECK_SUMMARY
 
 # Status values the source system may send, exactly as written.
@@ -53,9 +53,13 @@ def check_accepted_values(
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Every child row whose non-NULL key equals no parent key (exact comparison)."""
-    flagged = with_key_match(child, column, parent.select(field), "__parent_found")
-    return flagged.where(~F.col("__parent_found")).select(*child.columns)
+    """Every child row whose non-NULL key equals no parent key (exact comparison).
+
+    The orphan keys are found first, over per-key counts; while they are few, no child row is
+    shuffled.
+    """
+    flagged = with_rare_key_flag(child, column, orphan_counts(child, column, parent, field), "__orphan")
+    return flagged.where("__orphan").select(*child.columns)
 
 
 def check_rule(df: DataFrame, violation: Column) -> DataFrame:
@@ -119,13 +123,15 @@ def count_accepted_values_failures(df: DataFrame, column: str, values: Iterable[
     return _one(check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures")))
 
 
-def count_relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows without parent, counted over per-key counts: each key is one row after the
-    partial aggregation, so a hot key costs nothing extra in the join."""
-    counts = key_counts(child, column, "n")
+def orphan_counts(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows (n) per non-NULL key without parent: each key is one row after the partial
+    aggregation, so a hot key costs nothing extra in the join."""
     parents = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = counts.join(parents, column, "left_anti")
-    return _one(orphans.agg(F.sum("n").alias("failures")))
+    return key_counts(child, column, "n").join(parents, column, "left_anti")
+
+
+def count_relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    return _one(orphan_counts(child, column, parent, field).agg(F.sum("n").alias("failures")))
 
 
 def count_rule_failures(df: DataFrame, violation: Column) -> DataFrame:
@@ -327,29 +333,25 @@ def order_reasons(
 
     Reasons: order_id_null, order_id_repeated (its order_id is on more than one row),
     customer_id_null, customer_id_orphan (no customer has exactly that key) and
-    status_not_accepted (a non-NULL status that is not exactly listed). Both lookups are
-    skew-safe key joins, so a hot customer or order key does not land on one task.
+    status_not_accepted (a non-NULL status that is not exactly listed). Repeated and orphan keys
+    are found first, over per-key counts; while they are few, no order row is shuffled. Without
+    check_repeated_keys, as for the small batches of a stream, one skew-safe join looks the
+    customers up instead, which reads them only once.
     """
     statuses = tuple(statuses)
     cols = orders.columns
-    rows = orders
     conditions = [(F.col("order_id").isNull(), "order_id_null")]
     if check_repeated_keys:
-        counts = key_counts(orders, "order_id", "__n")
-        rows = attach_by_key(rows, "order_id", counts, counts=counts, count_col="__n")
-        conditions.append((F.coalesce(F.col("__n"), F.lit(0)) > 1, "order_id_repeated"))
-    # Customer-key counts come from the input rows, not from the joined rows above, so the
-    # first join is not evaluated a second time just to count keys.
-    rows = with_key_match(
-        rows,
-        "customer_id",
-        customers.select("customer_id"),
-        "__has_customer",
-        counts=key_counts(orders, "customer_id", "n"),
-    )
+        rows = with_rare_key_flag(orders, "order_id", check_unique(orders, "order_id"), "__repeated")
+        conditions.append((F.col("__repeated"), "order_id_repeated"))
+        orphans = orphan_counts(orders, "customer_id", customers, "customer_id")
+        rows = with_rare_key_flag(rows, "customer_id", orphans, "__orphan")
+    else:
+        rows = with_key_match(orders, "customer_id", customers.select("customer_id"), "__has_customer")
+        rows = rows.withColumn("__orphan", ~F.coalesce("__has_customer", F.lit(True)))
     conditions += [
         (F.col("customer_id").isNull(), "customer_id_null"),
-        (~F.coalesce(F.col("__has_customer"), F.lit(True)), "customer_id_orphan"),
+        (F.col("__orphan"), "customer_id_orphan"),
         (F.col("status").isNotNull() & ~F.col("status").isin(*statuses), "status_not_accepted"),
     ]
     return rows.select(*cols, _reasons(*conditions).alias("reasons"))

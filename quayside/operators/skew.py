@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 _JOIN_KEY = "__jk"
 _NEEDS_LOOKUP = "__lookup"
 _HOT = "__hot"
+_ROW_OVERHEAD = 32  # bytes that a broadcast key takes beside its text
+RARE_KEY_BYTES = 32 << 20  # size up to which looked-up keys are broadcast
 
 
 def default_max_hot_keys(df: DataFrame) -> int:
@@ -113,3 +115,19 @@ def with_key_match(
     return out.withColumn(
         flag, F.when(F.col(key).isNotNull(), F.coalesce(F.col(flag), F.lit(False)))
     )
+
+
+def with_rare_key_flag(rows: DataFrame, key: str, rare: DataFrame, flag: str) -> DataFrame:
+    """Add boolean `flag`: whether the row's key is one of `rare`, distinct keys expected to be few.
+
+    The keys are measured by a job of their own. Up to RARE_KEY_BYTES they are sent to the rows,
+    which then need no shuffle; beyond that, the rows look them up with the skew-safe join. The
+    keys are not cached, as a cached plan would outlive a change of the files that it reads.
+    """
+    rare = rare.select(key).where(F.col(key).isNotNull())
+    size = rare.agg(F.sum(F.octet_length(key) + F.lit(_ROW_OVERHEAD))).first()[0] or 0
+    if size > RARE_KEY_BYTES:
+        found = with_key_match(rows, key, rare, flag)
+    else:
+        found = rows.join(F.broadcast(rare.withColumn(flag, F.lit(True))), key, "left")
+    return found.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import attach_by_key, hot_keys, key_counts, with_key_match
+from quayside.operators import skew
+from quayside.operators.skew import attach_by_key, hot_keys, key_counts, with_key_match, with_rare_key_flag
 from tests.helpers import canon, spark_rows
 
 
@@ -48,6 +49,18 @@ def test_hot_orphan_key_is_flagged(spark):
     assert flagged.where(~F.col("found")).count() == 50
 
 
+def test_rare_keys_reach_the_rows_without_a_shuffle_or_by_the_join(spark, monkeypatch):
+    rows = _rows(spark)
+    rare = spark.createDataFrame([("hot",), ("orphan",), ("absent",), (None,)], "key string")
+    want = canon([(*r, r["key"] in ("hot", "orphan")) for r in rows.collect()])
+    sent = with_rare_key_flag(rows, "key", rare, "rare")
+    assert canon(spark_rows(sent)) == want
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(skew, "RARE_KEY_BYTES", 0)
+    assert canon(spark_rows(with_rare_key_flag(rows, "key", rare, "rare"))) == want
+
+
 def test_checks_with_a_third_of_rows_copied_and_a_third_null(spark):
     from quayside.operators import quality
     from quayside.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
