@@ -378,6 +378,11 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh(_warehouse(spark), spark, folder)
 
 
+def refresh_warehouse_from_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report of a warehouse built from valid customers and orders only."""
+    return jobs.refresh_from_valid_rows(_warehouse(spark), _customers(spark, folder), _orders(spark, folder))
+
+
 def refresh_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """As refresh_warehouse, with the fact then updated from order_deliveries."""
     wh = _warehouse(spark)

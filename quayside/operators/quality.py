@@ -310,7 +310,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], *, rais
 # ---------------------------------------------------------------- row-level validation
 
 
-def _reasons(*conditions: tuple[Column, str]) -> Column:
+def named_reasons(*conditions: tuple[Column, str]) -> Column:
     """Sorted names of the conditions that hold, as an array (empty when none holds).
 
     Built with concat_ws, which skips NULLs, and split; unlike filter or array_sort with a
@@ -354,7 +354,7 @@ def order_reasons(
         (F.col("__orphan"), "customer_id_orphan"),
         (F.col("status").isNotNull() & ~F.col("status").isin(*statuses), "status_not_accepted"),
     ]
-    return rows.select(*cols, _reasons(*conditions).alias("reasons"))
+    return rows.select(*cols, named_reasons(*conditions).alias("reasons"))
 
 
 def split_quarantine(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

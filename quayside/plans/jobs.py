@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import history, marts, staging
+from quayside.operators import history, marts, staging, validity
 from quayside.operators.incremental import (
     apply_incremental,
     replace_by_key,
@@ -57,6 +57,7 @@ WAREHOUSE_TABLES = (
 
 CLEAN_ORDERS = ("quality", "clean_orders")
 QUARANTINED_ORDERS = ("quality", "quarantined_orders")
+QUARANTINED_CUSTOMERS = ("quality", "quarantined_customers")
 CUSTOMER_HISTORY = (ANALYTICS, "customer_history")
 DELIVERIES_WITHOUT_KEY = ("quality", "deliveries_without_key")
 CHECK_RESULTS = ("quality", "check_results")
@@ -218,6 +219,38 @@ def refresh_from_folder(wh: Warehouse, folder: str, *, raise_on_failure: bool =
     )
 
 
+def load_valid_rows(wh: Warehouse, customers: DataFrame, orders: DataFrame) -> None:
+    """Replace the raw tables by the valid records of both extracts, each once.
+
+    All other rows go to quality.quarantined_customers and quality.quarantined_orders with the
+    reasons. The four tables switch in one commit.
+    """
+    check_schema(customers, RAW_CUSTOMERS, "raw_customers")
+    check_schema(orders, RAW_ORDERS, "raw_orders")
+
+    def settle(faults: DataFrame, valid: tuple[str, str], invalid: tuple[str, str], columns: list[str]):
+        rows = validity.without_copies(faults).withColumn("quarantined", F.size("reasons") > 0)
+        targets = {False: (*valid, columns), True: (*invalid, [*columns, "reasons"])}
+        return wh.stage_split(rows, "quarantined", targets)
+
+    people = settle(validity.customer_faults(customers), RAW_CUSTOMERS_TABLE, QUARANTINED_CUSTOMERS, customers.columns)
+    faults = validity.order_faults(orders, people[False][1])
+    placed = settle(faults, RAW_ORDERS_TABLE, QUARANTINED_ORDERS, orders.columns)
+    wh.commit([ref for part in (people, placed) for ref, _ in part.values()], note="load valid rows")
+
+
+def refresh_from_valid_rows(wh: Warehouse, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Build the whole warehouse from valid customers and orders only; returns the customer report.
+
+    Every declared check then passes and both reports have equal totals. A failing check would be
+    a fault of this job and ends it.
+    """
+    load_valid_rows(wh, customers, orders)
+    report = build_marts(wh)[RPT_CUSTOMER_REVENUE]
+    run_warehouse_checks(wh, DECLARED_CHECKS, raise_on_failure=True)
+    return report
+
+
 def update_from_deliveries(
     wh: Warehouse, raw_customers: DataFrame, raw_orders: DataFrame, customers: DataFrame, orders: DataFrame
 ) -> DataFrame:

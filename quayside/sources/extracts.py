@@ -8,9 +8,11 @@ column is enforced) and refuse a mismatch, so a wrong delivery never reaches the
 from __future__ import annotations
 
 import posixpath
-from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.sources.schemas import EXTRACT_SCHEMAS
@@ -36,15 +38,52 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, what: str
     """Read one extract and check every file of it against its declared schema.
 
     Spark takes the schema of a folder from one file and fills columns that others lack with
-    NULL, so each footer is read by a small job of its own, several at a time. No data is
-    scanned, and filters and column pruning still reach the Parquet scan.
+    NULL. So two jobs look at the footers of all files, however many there are: one merges their
+    schemas, which shows columns that are too many or of another type, and one finds files
+    without a declared column. Rows are then read by column name, and filters and column pruning
+    still reach the Parquet scan.
     """
-    df = check_schema(spark.read.parquet(path), schema, what or path)
-    files = df.inputFiles()
-    if len(files) > 1:
-        with ThreadPoolExecutor(16) as pool:
-            list(pool.map(lambda f: check_schema(spark.read.parquet(f), schema, f).schema, files))
-    return df
+    what = what or path
+    if not is_folder(spark, path):
+        return check_schema(spark.read.parquet(path), schema, what)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" not in str(e):  # raised by the driver or inside a failed task
+            raise
+        raise SchemaMismatch(f"{what}: its files differ in the type of a column") from e
+    check_schema(merged, schema, what)
+    file = _file_without_a_column(spark, path, schema)
+    if file:
+        raise SchemaMismatch(f"{file}: expected columns {_shape(schema)}, but one is missing")
+    return spark.read.schema(schema).parquet(path)
+
+
+# Values that no extract holds. They stand in for columns that a file does not have.
+MISSING = {
+    "string": "'\U0010ffff'",
+    "date": "DATE '0001-01-02'",
+    "timestamp": "TIMESTAMP '0001-01-02 00:00:00'",
+    "double": "-1.7976931348623157E308D",
+    "bigint": "-9223372036854775807L",
+}
+
+
+def _file_without_a_column(spark: SparkSession, path: str, schema: T.StructType) -> str | None:
+    """A Parquet file under path that lacks a column of schema, or None.
+
+    Read with column defaults, only such a file has the default in its rows. The filter for
+    these values reaches the scan, which skips the row groups of all other files by the
+    statistics in their footers.
+    """
+    columns = []
+    for f in schema.fields:
+        default = MISSING[f.dataType.simpleString()]
+        columns.append(T.StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default}))
+    absent = " OR ".join(f"`{f.name}` = {MISSING[f.dataType.simpleString()]}" for f in schema.fields)
+    rows = spark.read.schema(T.StructType(columns)).parquet(path).where(absent)
+    found = rows.agg(F.min("_metadata.file_path")).first()
+    return found[0]
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
