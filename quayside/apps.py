@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import history, incremental, marts, profiling, quality, reports, sketches, staging, synthetic
-from quayside.plans import jobs
+from quayside.plans import jobs, upkeep
 from quayside.plans.warehouse import Warehouse, new_version
 from quayside.sources.extracts import extract_path, read_named_extract, stream_extract
 from quayside.sources.schemas import ORDER_DELIVERIES, RAW_ORDERS
@@ -478,6 +478,13 @@ def update_warehouse_from_deliveries(spark: SparkSession, folder: str) -> DataFr
     return _updated(spark, folder)[1]
 
 
+def update_reports_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report kept current from changed orders; the fact is merged without a shuffle."""
+    wh = _warehouse(spark)
+    upkeep.start_upkeep(wh, _dim(spark, folder), _fct(spark, folder))
+    return upkeep.apply_delivery(wh, _deliveries(spark, folder))
+
+
 def revenue_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per country where the customer was registered when ordering."""
     wh, _ = _updated(spark, folder)

@@ -45,6 +45,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("bucket_column", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
@@ -80,6 +82,8 @@ class TableRef:
     version: str
     path: str
     schema: str | None = None  # JSON of the stored StructType, so reads skip footer inference
+    bucket_column: str | None = None  # rows lie in files by the hash of this column
+    buckets: int | None = None
 
 
 class Warehouse:
@@ -104,10 +108,6 @@ class Warehouse:
         """Checkpoint folder of a streaming job, next to the tables it maintains."""
         return posixpath.join(self.root, "_streams", name)
 
-    def scratch(self, name: str) -> str:
-        """A fresh folder inside the warehouse for intermediate results of one run."""
-        return posixpath.join(self.root, "_scratch", name, new_version())
-
     def version_path(self, namespace: str, table: str, version: str) -> str:
         return posixpath.join(self.root, namespace, table, version)
 
@@ -130,11 +130,11 @@ class Warehouse:
         if commits is None:
             return self._current
         latest = commits.groupBy("namespace", "table").agg(
-            F.max_by(F.struct("version", "path", "schema"), "version").alias("v")
+            F.max_by(F.struct("version", "path", "schema", "bucket_column", "buckets"), "version").alias("v")
         )
         for r in latest.collect():
             v = r["v"]
-            ref = TableRef(r["namespace"], r["table"], v["version"], v["path"], v["schema"])
+            ref = TableRef(r["namespace"], r["table"], *v)
             self._current[(ref.namespace, ref.table)] = ref
         return self._current
 
@@ -151,6 +151,8 @@ class Warehouse:
                 F.current_timestamp().alias("committed_at"),
                 text(note).alias("note"),
                 text(r.schema).alias("schema"),
+                text(r.bucket_column).alias("bucket_column"),
+                F.lit(r.buckets).cast("int").alias("buckets"),
             )
             for r in refs
         ]
@@ -174,11 +176,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ catalog
 
+    def _create_namespace(self, namespace: str) -> None:
+        location = posixpath.join(self.root, "_catalog", f"{namespace}.db")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+
     def _register(self, ref: TableRef) -> None:
         name = f"{ref.namespace}.{ref.table}"
-        location = posixpath.join(self.root, "_catalog", f"{ref.namespace}.db")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ref.namespace} LOCATION '{location}'")
-        if ref.schema and self.spark.catalog.tableExists(name):
+        self._create_namespace(ref.namespace)
+        if ref.schema and not ref.buckets and self.spark.catalog.tableExists(name):
             stored = [(f.name, f.dataType) for f in T.StructType.fromJson(json.loads(ref.schema))]
             if stored == [(f.name, f.dataType) for f in self.spark.table(name).schema]:
                 # Readers find the table at any time: one version before, the next one after.
@@ -186,12 +191,20 @@ class Warehouse:
                 self.spark.catalog.refreshTable(name)
                 return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if ref.schema:
+        if ref.schema and ref.buckets:
+            self._create_bucketed(name, ref)
+        elif ref.schema:
             schema = T.StructType.fromJson(json.loads(ref.schema))
             self.spark.catalog.createTable(name, path=ref.path, source="parquet", schema=schema)
         else:
             self.spark.catalog.createTable(name, path=ref.path, source="parquet")
 
+    def _create_bucketed(self, name: str, ref: TableRef) -> None:
+        """Only the catalog can tell Spark that files are bucketed."""
+        columns = T.StructType.fromJson(json.loads(ref.schema)).toDDL()
+        clustered = f"CLUSTERED BY ({ref.bucket_column}) SORTED BY ({ref.bucket_column}) INTO {ref.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{ref.path}'")
+
     def register_all(self) -> list[TableRef]:
         """Point the session catalog at the newest complete version of every table."""
         refs = list(self.refresh().values())
@@ -217,6 +230,11 @@ class Warehouse:
             raise LookupError(f"no committed version of {namespace}.{table} under {self.root}")
         return self._read_ref(ref)
 
+    def read_bucketed(self, namespace: str, table: str) -> DataFrame:
+        """The newest committed version through its catalog entry, which knows its buckets."""
+        self.register_current(namespace, table)
+        return self.spark.table(f"{namespace}.{table}")
+
     def _read_ref(self, ref: TableRef) -> DataFrame:
         reader = self.spark.read
         if ref.schema:
@@ -236,6 +254,23 @@ class Warehouse:
         ref = TableRef(namespace, table, version, path, df.schema.json())
         return ref, self._read_ref(ref)
 
+    def stage_bucketed(
+        self, df: DataFrame, namespace: str, table: str, column: str, buckets: int
+    ) -> tuple[TableRef, DataFrame]:
+        """As `stage`, with the rows in files by the hash of a column.
+
+        Once the version is committed, joins and aggregations of its catalog table by that column
+        need no shuffle.
+        """
+        version = new_version()
+        path = self.version_path(namespace, table, version)
+        ref = TableRef(namespace, table, version, path, df.schema.json(), column, buckets)
+        written = f"{namespace}.{table}__{version.replace('-', '_')}"  # a catalog entry for the time of the write
+        self._create_namespace(namespace)
+        df.write.bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(written, format="parquet")
+        self.spark.sql(f"DROP TABLE {written}")
+        return ref, self._read_ref(ref)
+
     def stage_split(
         self,
         df: DataFrame,
@@ -303,13 +338,3 @@ class Warehouse:
         self, df: DataFrame, namespace: str, table: str, note: str | None = None, register: bool = True
     ) -> DataFrame:
         return self.write_tables({(namespace, table): df}, note, register)[(namespace, table)]
-
-    # ------------------------------------------------------------ listing
-
-    def tables(self) -> list[TableRef]:
-        return sorted(self.refresh().values(), key=lambda r: (r.namespace, r.table))
-
-
-def table_frames(wh: Warehouse, names: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
-    """Read several committed tables, keyed by the given short names."""
-    return {short: wh.read(ns, t) for short, (ns, t) in names.items()}
