@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import history, incremental, marts, profiling, quality, reports, sketches, staging, synthetic
+from quayside.operators import history, incremental, marts, profiling, quality, reports, sketches, staging, synthetic, versions
 from quayside.plans import jobs, upkeep
 from quayside.plans.warehouse import Warehouse, new_version
 from quayside.sources.extracts import extract_path, read_named_extract, stream_extract
@@ -460,10 +460,10 @@ def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every customer, with the times from and to which it was valid."""
-    versions = history.customer_history(
+    dated = history.customer_history(
         _customers(spark, folder), read_named_extract(spark, folder, "customer_deliveries")
     )
-    return _warehouse(spark).write_table(versions, *jobs.CUSTOMER_HISTORY, note="history")
+    return _warehouse(spark).write_table(dated, *jobs.CUSTOMER_HISTORY, note="history")
 
 
 def _updated(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
@@ -485,6 +485,35 @@ def update_reports_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.apply_delivery(wh, _deliveries(spark, folder))
 
 
+def _typed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stg_orders(_deliveries(spark, folder), keep=["batch_id", "extracted_at"])
+
+
+def daily_revenue_after_each_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily revenue report as it stood before any delivery and after every one."""
+    reports = versions.daily_revenue_versions(_fct(spark, folder), _typed_deliveries(spark, folder))
+    return _warehouse(spark).write_table(reports, *jobs.DAILY_REVENUE_VERSIONS, note="deliveries")
+
+
+def order_checks_after_each_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of the order checks before any delivery and after every one, with the change."""
+    later = read_named_extract(spark, folder, "customer_deliveries")
+    keys = _customers(spark, folder).select("customer_id").unionByName(later.select("customer_id"))
+    return versions.order_check_versions(_fct(spark, folder), _typed_deliveries(spark, folder), keys)
+
+
+def export_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that other systems must delete and insert to follow the fact since the first extract."""
+    latest = history.latest_deliveries(_typed_deliveries(spark, folder))
+    return _warehouse(spark).write_table(versions.net_changes(_fct(spark, folder), latest), *jobs.FACT_CHANGES, note="export")
+
+
+def explain_daily_revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, what changed revenue after the first extract: new, gained, lost or repriced orders."""
+    latest = history.latest_deliveries(_typed_deliveries(spark, folder))
+    return versions.revenue_change_reasons(_fct(spark, folder), latest)
+
+
 def revenue_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per country where the customer was registered when ordering."""
     wh, _ = _updated(spark, folder)

@@ -61,6 +61,8 @@ QUARANTINED_CUSTOMERS = ("quality", "quarantined_customers")
 CUSTOMER_HISTORY = (ANALYTICS, "customer_history")
 DELIVERIES_WITHOUT_KEY = ("quality", "deliveries_without_key")
 CHECK_RESULTS = ("quality", "check_results")
+DAILY_REVENUE_VERSIONS = (ANALYTICS, "daily_revenue_versions")
+FACT_CHANGES = ("exports", "fact_changes")
 
 REPLAY_NOTE = "replay batch "
 
