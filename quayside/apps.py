@@ -466,8 +466,8 @@ def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse(spark).write_table(dated, *jobs.CUSTOMER_HISTORY, note="history")
 
 
-def _updated(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    wh = _warehouse(spark)
+def _updated(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
+    wh = wh or _warehouse(spark)
     customers = read_named_extract(spark, folder, "customer_deliveries")
     raw = _customers(spark, folder), _orders(spark, folder)
     return wh, jobs.update_from_deliveries(wh, *raw, customers, _deliveries(spark, folder))
@@ -525,6 +525,22 @@ def delivery_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
     return history.late_arrivals(read_named_extract(spark, folder, "delivery_arrivals"))
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, batch_id: int = 15) -> DataFrame:
+    """The fact without one faulty delivery, taken out after all deliveries were applied.
+
+    It has a warehouse of its own, as the delivery stays withdrawn from it.
+    """
+    wh = Warehouse(spark, f"{_warehouse(spark).root}/withdrawal-{new_version()}")
+    _updated(spark, folder, wh)
+    return jobs.withdraw_delivery(wh, _deliveries(spark, folder), batch_id)
+
+
+def inspect_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best customers as an incrementally refreshed warehouse has them stored."""
+    refresh_warehouse_incremental(spark, folder)
+    return jobs.inspect_stored_warehouse(spark.newSession(), _warehouse(spark).root)["top_customers"]
+
+
 def check_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """All checks on the stored warehouse that an incremental refresh has left, in a new session."""
     refresh_warehouse_incremental(spark, folder)

@@ -52,19 +52,25 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str = "order_id") -
     """Merge a batch into a table by key: batch rows replace every target row of their key.
 
     Target rows with a NULL key always stay and batch rows with a NULL key are added; a key
-    repeated in the batch gives repeated rows. The target is scanned once: a NULL-key row
-    joins on a placeholder made from its map partition index, so such rows spread over the
-    reducers instead of meeting on the partition a NULL key hashes to, and the join condition
-    keeps a placeholder from ever matching a batch key. Batch keys stay repeated, which an anti
-    join doesn't mind and which lets adaptive execution split a key with many target rows.
+    repeated in the batch gives repeated rows.
+    """
+    return without_keys(target, batch, key).unionByName(batch.select(*target.columns))
+
+
+def without_keys(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
+    """The target without the rows of the batch's keys; those with a NULL key stay.
+
+    The target is scanned once: a NULL-key row joins on a placeholder made from its map
+    partition index, so such rows spread over the reducers instead of meeting on the partition a
+    NULL key hashes to, and the join condition keeps a placeholder from ever matching a batch
+    key. Batch keys stay repeated, which an anti join doesn't mind and which lets adaptive
+    execution split a key with many target rows.
     """
-    cols = target.columns
     batch_keys = batch.select(F.col(key).alias("__batch_key")).where(F.col("__batch_key").isNotNull())
     placeholder = F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"))
     keyed = target.withColumn("__join_key", F.coalesce(F.col(key), placeholder))
     condition = (F.col("__join_key") == F.col("__batch_key")) & F.col(key).isNotNull()
-    kept = keyed.join(batch_keys, condition, "left_anti")
-    return kept.select(*cols).unionByName(batch.select(*cols))
+    return keyed.join(batch_keys, condition, "left_anti").select(*target.columns)
 
 
 def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days: int = 0) -> DataFrame:

@@ -19,6 +19,7 @@ from quayside.operators.incremental import (
     replace_by_key,
     taken_condition,
     typed_extract,
+    without_keys,
 )
 from quayside.operators.incremental import INCREMENTAL_CTES
 from quayside.operators.marts import MODELS_SQL
@@ -32,7 +33,7 @@ from quayside.operators.quality import (
     order_reasons,
     run_checks,
 )
-from quayside.operators.reports import table_row_counts
+from quayside.operators.reports import preview, table_row_counts, top_customers
 from quayside.functions.dates import iso_date
 from quayside.plans.warehouse import ANALYTICS, RAW, Warehouse
 from quayside.sources.extracts import check_schema, read_named_extract
@@ -61,6 +62,7 @@ QUARANTINED_CUSTOMERS = ("quality", "quarantined_customers")
 CUSTOMER_HISTORY = (ANALYTICS, "customer_history")
 DELIVERIES_WITHOUT_KEY = ("quality", "deliveries_without_key")
 CHECK_RESULTS = ("quality", "check_results")
+WITHDRAWN_DELIVERIES = ("quality", "withdrawn_deliveries")
 DAILY_REVENUE_VERSIONS = (ANALYTICS, "daily_revenue_versions")
 FACT_CHANGES = ("exports", "fact_changes")
 
@@ -260,10 +262,11 @@ def update_from_deliveries(
 
     The dimension holds each customer's current version, the fact the latest record of every
     delivered order. Deliveries without an order_id are set aside. Applying the same deliveries
-    again, in any order, changes nothing. The declared checks run last; their summary is stored
+    again, in any order, changes nothing; withdrawn ones stay out. The declared checks run last; their summary is stored
     and doesn't stop the job. Returns the customer report.
     """
     load_raw_tables(wh, raw_customers, raw_orders)
+    orders = _not_withdrawn(wh, orders)
     stored = wh.write_table(history.customer_history(raw_customers, customers), *CUSTOMER_HISTORY, note="deliveries")
     typed = staging.stg_orders(orders, keep=["extracted_at"])
     base = marts.fct_orders(staging.stg_orders(raw_orders))
@@ -282,6 +285,68 @@ def update_from_deliveries(
     return reports[RPT_CUSTOMER_REVENUE]
 
 
+def _not_withdrawn(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    if not wh.exists(*WITHDRAWN_DELIVERIES):
+        return orders
+    return orders.join(F.broadcast(wh.read(*WITHDRAWN_DELIVERIES)), "batch_id", "left_anti").select(orders.columns)
+
+
+def withdraw_delivery(wh: Warehouse, orders: DataFrame, batch_id: int) -> DataFrame:
+    """Take a faulty order delivery out of an updated warehouse, as if it had never come.
+
+    orders: all order deliveries. Only orders that the batch held change: they get the latest
+    record of the other deliveries, else their rows of the first extract back. The batch is noted
+    as withdrawn, so that `update_from_deliveries` passes over it too. Dimension and history stay.
+    Returns the fact.
+    """
+    faulty = orders.where(F.col("batch_id") == batch_id).select("batch_id", "order_id")
+    if faulty.isEmpty():
+        return wh.read(*FCT_ORDERS)
+    withdrawn = faulty.select("batch_id").limit(1)
+    if wh.exists(*WITHDRAWN_DELIVERIES):
+        withdrawn = wh.read(*WITHDRAWN_DELIVERIES).unionByName(withdrawn).distinct()
+    note = f"withdraw {batch_id}"
+    noted, withdrawn = wh.stage(withdrawn, *WITHDRAWN_DELIVERIES)
+    others = orders.join(F.broadcast(withdrawn), "batch_id", "left_anti").select(orders.columns)
+    touched = others.join(faulty.select("order_id"), "order_id", "left_semi")
+    latest = history.latest_deliveries(staging.stg_orders(touched, keep=["extracted_at"]))
+    first = marts.fct_orders(staging.stg_orders(wh.read(*RAW_ORDERS_TABLE))).join(faulty.select("order_id"), "order_id", "left_semi")
+    restored = without_keys(first, latest).unionByName(latest)
+    fct_ref, fct = wh.stage(without_keys(wh.read(*FCT_ORDERS), faulty).unionByName(restored), *FCT_ORDERS)
+    reports = {
+        DELIVERIES_WITHOUT_KEY: others.where("order_id IS NULL"),
+        RPT_CUSTOMER_REVENUE: marts.rpt_customer_revenue(wh.read(*DIM_CUSTOMERS), fct),
+        RPT_DAILY_REVENUE: marts.rpt_daily_revenue(fct),
+    }
+    wh.commit([noted, fct_ref, *(wh.stage(df, *table)[0] for table, df in reports.items())], note=note)
+    wh.write_table(run_warehouse_checks(wh), *CHECK_RESULTS, note=note)
+    return fct
+
+
+def inspect_stored_warehouse(spark: SparkSession, root: str, n_rows: int = 5) -> dict[str, DataFrame]:
+    """What a stored warehouse holds, without extracts and without changing anything.
+
+    tables: every stored table with its row count. dim_customers and fct_orders: any few rows.
+    top_customers: the ten with the highest revenue. A part that can't be read gives its error
+    instead, and the others follow.
+    """
+    wh = Warehouse(spark, root)
+    parts = {
+        "tables": lambda: table_row_counts({f"{ns}.{t}": wh.read(ns, t) for ns, t in sorted(wh.refresh())}),
+        "dim_customers": lambda: preview(wh.read(*DIM_CUSTOMERS), n_rows),
+        "fct_orders": lambda: preview(wh.read(*FCT_ORDERS), n_rows),
+        "top_customers": lambda: top_customers(wh.read(*RPT_CUSTOMER_REVENUE), 10),
+    }
+    found = {}
+    for name, part in parts.items():
+        try:
+            rows = part()
+            found[name] = spark.createDataFrame(rows.collect(), rows.schema)  # a few rows each
+        except Exception as e:  # whatever is wrong with one table must not hide the others
+            found[name] = spark.createDataFrame([(name, str(e))], "part string, error string")
+    return found
+
+
 def rebuild_daily_revenue(wh: Warehouse) -> DataFrame:
     """Rebuild only the daily revenue report, from the stored fact."""
     return wh.write_table(marts.rpt_daily_revenue(wh.read(*FCT_ORDERS)), *RPT_DAILY_REVENUE, note="rebuild")
