@@ -13,13 +13,14 @@ import json
 import os
 import re
 import unicodedata
-from array import array
-from bisect import bisect
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, filterfalse
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
+from itertools import count, filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 NO_MERGE = 1 << 62
 SHORT = 64  # bytes of a word up to which the ranks are scanned; longer ones use a queue
 TOGETHER = 4096  # words of similar length that are merged together
-AT_ONCE = 256  # texts whose words lie in memory together
-REMEMBERED = 300_000  # runs, and words within them, whose ids a task keeps from one batch of texts to the next
-# Unicode white space. str.split() without arguments also splits at U+001C to U+001F.
-SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+AT_ONCE = 1 << 22  # characters of texts whose words lie in memory together
+REMEMBERED = 128 << 20  # bytes that the ids of runs, and those of words, may take between batches of texts
+ENTRY_BYTES = 180  # what a remembered string takes beside its characters and ids
+# Unicode white space beyond ASCII. Letters around it never combine.
+OTHER_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def byte_letters() -> list[str]:
@@ -64,42 +65,62 @@ class Vocabulary:
         names = {i: t for t, i in (ids | self.special).items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
 
+    def text(self, ids: np.ndarray) -> str:
+        """The tokens of ids, joined by spaces."""
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 class MergeTable:
-    """Rank and merged id of adjacent parts, for whole arrays of pairs."""
+    """Rank and merged id of adjacent parts, for whole arrays of pairs.
+
+    The row of a left part is laid into one long array where its entries find free places; a pair
+    then lies at the row's start plus the right part, and the owner tells whether it is there.
+    """
 
     def __init__(self, merges: dict[int, int]):
-        self.pairs = np.array(sorted(merges))
-        self.found = np.array([merges[p] for p in self.pairs.tolist()])
+        rows: dict[int, list[int]] = {}
+        for pair in merges:
+            rows.setdefault(pair >> 32, []).append(pair & 0xFFFFFFFF)
+        width = 1 + max((max(p >> 32, p & 0xFFFFFFFF, m & 0xFFFFFFFF) for p, m in merges.items()), default=0)
+        room, draw = 4 * len(merges) + 1, np.random.default_rng(0)
+        self.start = np.zeros(width + 1, np.int64)  # the last entry serves -1, the place after a word's end
+        self.owner = np.full(room + width + 1, -2)
+        self.found = np.full(room + width + 1, NO_MERGE)
+        for left, right in sorted(rows.items(), key=lambda r: -len(r[1])):
+            places = np.array(right)
+            while (self.owner[(at := int(draw.integers(room))) + places] != -2).any():
+                pass
+            self.start[left] = at
+            self.owner[at + places] = left
+            self.found[at + places] = [merges[left << 32 | r] for r in right]
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
-        place = self.pairs.searchsorted(pair).clip(max=len(self.pairs) - 1)
-        return np.where(self.pairs[place] == pair, self.found[place], NO_MERGE)
+        place = self.start[left] + right
+        return np.where(self.owner[place] == left, self.found[place], NO_MERGE)
 
 
-def merge_words(parts: np.ndarray, table: MergeTable) -> list[list[int]]:
+def merge_words(parts: np.ndarray, table: MergeTable) -> np.ndarray:
     """The ids left in every row when its lowest-ranked adjacent pair is merged until none can be.
 
-    parts: one word per row, -1 after its end. Beside the parts lies the array of the ranks of
-    adjacent ones. Each step finds every row's minimum, deletes that boundary from both arrays
-    and looks up the two neighbouring ranks again.
+    parts: one word per row, -1 after its end, as in the result. Beside the parts lies the array
+    of the ranks of adjacent ones. Each step finds every row's minimum, deletes that boundary from
+    both arrays and looks up the two neighbouring ranks again.
     """
-    done: list = [None] * len(parts)
+    done = np.full_like(parts, -1)
     at, ranks = np.arange(len(parts)), table.find(parts[:, :-1], parts[:, 1:])
     while True:
         best = ranks.argmin(axis=1)[:, None] if ranks.shape[1] else np.zeros((len(parts), 0), np.int64)
-        open_ = (np.take_along_axis(ranks, best, 1) < NO_MERGE).any(axis=1)
-        for i, row in zip(at[~open_].tolist(), parts[~open_].tolist(), strict=True):
-            done[i] = row[: row.index(-1)] if row[-1] < 0 else row
+        least = np.take_along_axis(ranks, best, 1)
+        open_ = (least < NO_MERGE).any(axis=1)
+        done[at[~open_], : parts.shape[1]] = parts[~open_]
         if not open_.any():
             return done
         at, parts, ranks, best = at[open_], parts[open_], ranks[open_], best[open_]
-        merged = np.take_along_axis(ranks, best, 1) & 0xFFFFFFFF
         column = np.arange(parts.shape[1] - 1)
-        parts = np.take_along_axis(parts, column + (column > best), 1)
+        merged = least[open_] & 0xFFFFFFFF
+        parts = np.where(column < best, parts[:, :-1], parts[:, 1:])
         np.put_along_axis(parts, best, merged, 1)
-        ranks = np.take_along_axis(ranks, column[:-1] + (column[:-1] >= best), 1)
+        ranks = np.where(column[:-1] < best, ranks[:, :-1], ranks[:, 1:])
         for left in (best - 1, best):
             row = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
             to = left[row, 0]
@@ -126,72 +147,146 @@ def merge_long_word(parts: list[int], merges: dict[int, int]) -> list[int]:
     return [p for p in parts if p >= 0]
 
 
-class Encoder:
-    """Encodes texts, keeping the ids of runs of characters without white space and of their words.
+class KnownIds:
+    """Ids of strings, one after another in one array, found by the strings' numbers."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {"": 0}
+        self.ids = np.empty(0, np.uint32)
+        self.start, self.size = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.bytes = 0
+
+    def new(self, strings: Iterable[str]) -> list[str]:
+        return [*filterfalse(self.number.__contains__, strings)]
+
+    def add(self, strings: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.number.update(zip(strings, count(len(self.size))))
+        self.start = np.append(self.start, len(self.ids) + sizes.cumsum() - sizes)
+        self.size = np.append(self.size, sizes)
+        self.ids = np.append(self.ids, ids)
+        self.bytes += sum(map(len, strings)) + 4 * len(ids) + ENTRY_BYTES * len(strings)
+
+    def numbers(self, strings: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.number.__getitem__, strings), np.int64, len(strings))
+
+    def join(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of these strings in turn, and how many each has."""
+        sizes = self.size[numbers]
+        ends = sizes.cumsum()
+        places = np.repeat(self.start[numbers] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.ids[places], sizes
+
+
+def sums_between(sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the stretches of sizes that end before each of ends."""
+    return np.diff(np.append(0, sizes.cumsum())[ends], prepend=0)
+
+
+class RunEncoder:
+    """Encodes texts by their runs of characters without white space, which recur.
+
+    encode_runs gives the ids of new runs and how many each has. Ids are kept until they take
+    `remembered` bytes.
+    """
+
+    def __init__(self, encode_runs: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
+        self.encode_runs, self.remembered = encode_runs, remembered
+        self.known = KnownIds()
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Ids of every text as unsigned 32-bit integers."""
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > AT_ONCE or end == len(texts):
+                ids, sizes = self._encode(texts[start:end])
+                yield from np.split(ids, sizes.cumsum()[:-1])
+                start, size = end, 0
+
+    def _encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        runs = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        found = runs.flatten().dictionary_encode()
+        strings = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.known.bytes > self.remembered:
+            self.known = KnownIds()
+        new = self.known.new(strings)
+        if new:
+            self.known.add(new, *self.encode_runs(new))
+        ids, sizes = self.known.join(self.known.numbers(strings)[found.indices.to_numpy()])
+        return ids, sums_between(sizes, runs.offsets.to_numpy()[1:] - runs.offsets[0].as_py())
+
+
+class Encoder(RunEncoder):
+    """Encodes texts, keeping the ids of runs and of the words in them.
 
     One word stands in many runs: capitalised, before a comma, in quotation marks.
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        super().__init__(self._learn)
         self.vocabulary, self.table = vocabulary, MergeTable(vocabulary.merges)
         # The blank keeps runs apart when many are matched at once.
-        self.words = regex.compile(vocabulary.pattern + "| ")
+        self.pattern = regex.compile(vocabulary.pattern + "| ")
         self.marks = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
-        self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of every text as little-endian 32-bit integers."""
-        return [ids for at in range(0, len(texts), AT_ONCE) for ids in self._encode(texts[at : at + AT_ONCE])]
-
-    def _encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        texts = [t or "" for t in texts]
-        runs = [[r for r in SPACES.split(t) if r] if SEPARATORS.search(t) else t.split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([*set(filterfalse(self.known.__contains__, chain.from_iterable(runs)))])
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, r)) for r in runs]
-
-    def _learn(self, runs: list[str]) -> None:
-        marked = [r for r in runs if "<|" in r and self.marks.search(r)]
-        if marked:  # what lies between special tokens is encoded as runs of their own
-            runs = [r for r in runs if r not in {*marked}]
-            pieces = [[p for p in self.marks.split(r) if p] for r in marked]
-            runs += {p for ps in pieces for p in ps} - {*runs} - self.vocabulary.special.keys()
-        joined = " ".join(runs)
+        self.words = KnownIds()
+
+    def _learn(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.words.bytes > self.remembered:
+            self.words = KnownIds()
+        if " " not in self.words.number:
+            self.words.add([" "], np.empty(0, np.uint32), np.zeros(1, np.int64))
+            self.words.add([*self.vocabulary.special], np.array([*self.vocabulary.special.values()], np.uint32), np.ones(len(self.vocabulary.special), np.int64))
+        words: list[str] = []
+        plain: list[str] = []
+        for run in runs:
+            if "<|" in run and self.marks.search(run):  # what lies between special tokens is text of its own
+                words += self._split(plain)
+                plain = []
+                for piece in filter(None, self.marks.split(run)):
+                    words += [piece] if piece in self.vocabulary.special else self._split([piece])[:-1]
+                words.append(" ")
+            else:
+                plain.append(run)
+        words += self._split(plain)
+        new = self.words.new({*words})
+        if new:
+            self.words.add(*self._merge(new))
+        numbers = self.words.numbers(words)
+        ids, sizes = self.words.join(numbers)
+        return ids, sums_between(sizes, np.flatnonzero(numbers == self.words.number[" "]) + 1)
+
+    def _split(self, runs: list[str]) -> list[str]:
+        """Words of all runs, with a blank after each run."""
+        joined = " ".join([OTHER_SPACES.sub("\n", r) for r in runs] if OTHER_SPACES.search("".join(runs)) else runs)
         if not joined.isascii():
             # Lower-cased letter by letter: a final sigma has no form of its own here.
             joined = unicodedata.normalize("NFC", joined).replace("\u03a3", "\u03c3")
-        words = self.words.findall(joined.lower())
-        if len(self.known_words) > REMEMBERED:
-            self.known_words.clear()
-        ids = self.known_words
-        ids.update(self._encode_words({*words} - ids.keys() - {" "}))
-        ends = [*(i for i, w in enumerate(words) if w == " "), len(words)]
-        for run, start, end in zip(runs, [0, *(e + 1 for e in ends)], ends, strict=False):
-            self.known[run] = b"".join([ids[w] for w in words[start:end]])
-        if marked:
-            special = {t: i.to_bytes(4, "little") for t, i in self.vocabulary.special.items()}
-            for run, ps in zip(marked, pieces, strict=True):
-                self.known[run] = b"".join([special.get(p) or self.known[p] for p in ps])
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        inner, final, found = self.vocabulary.inner, self.vocabulary.final, {}
-        by_size = sorted((w.encode() for w in words), key=len)
-        short = bisect(by_size, SHORT, key=len)
+        return self.pattern.findall(joined.lower() + " ") if runs else []
+
+    def _merge(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Words, sorted by length, with their ids and how many each has."""
+        inner, final = self.vocabulary.inner, self.vocabulary.final
+        letters_of = [w.encode() for w in words]
+        lengths = np.fromiter(map(len, letters_of), np.int64, len(words))
+        order = lengths.argsort(kind="stable")
+        encoded, lengths = [letters_of[i] for i in order.tolist()], lengths[order]
+        short, ids, sizes = int(lengths.searchsorted(SHORT, "right")), [], []
         for start in range(0, short, TOGETHER):
-            batch = by_size[start : min(start + TOGETHER, short)]
-            sizes = np.array([*map(len, batch)])
-            letters = np.frombuffer(b"".join(w.ljust(sizes[-1], b"\0") for w in batch), np.uint8).reshape(len(batch), -1)
-            column = np.arange(sizes[-1])
-            parts = np.where(column < sizes[:, None] - 1, inner[letters], final[letters])
-            parts[column >= sizes[:, None]] = -1
-            found.update(zip(batch, merge_words(parts, self.table), strict=True))
-        for word in by_size[short:]:
+            batch = encoded[start : min(start + TOGETHER, short)]
+            length = lengths[start : start + len(batch), None]
+            letters = np.array(batch).view(np.uint8).reshape(len(batch), -1)
+            column = np.arange(letters.shape[1])
+            parts = np.where(column < length - 1, inner[letters], final[letters])
+            parts[column >= length] = -1
+            merged = merge_words(parts, self.table)
+            ids.append(merged[merged >= 0])
+            sizes.append((merged >= 0).sum(axis=1))
+        for word in encoded[short:]:
             letters = np.frombuffer(word, np.uint8)
-            found[word] = merge_long_word([*inner[letters[:-1]].tolist(), int(final[letters[-1]])], self.vocabulary.merges)
-        return {w.decode(): array("I", ids).tobytes() for w, ids in found.items()}
+            ids.append(np.array(merge_long_word([*inner[letters[:-1]].tolist(), int(final[letters[-1]])], self.vocabulary.merges)))
+            sizes.append(np.array([len(ids[-1])]))
+        return [words[i] for i in order.tolist()], np.concatenate(ids).astype(np.uint32), np.concatenate(sizes)
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -206,7 +301,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(vocabulary.value)
         for texts in batches:
-            yield pd.Series(encoder.encode(texts))
+            yield pd.Series([i.tobytes() for i in encoder.encode(texts.tolist())])
 
     return docs.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("ids"))
 
@@ -217,23 +312,33 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = vocabulary.value.tokens.__getitem__
         for ids in batches:
-            yield ids.map(lambda x: " ".join(map(token, np.frombuffer(x, "<u4").tolist())))
+            yield ids.map(lambda x: vocabulary.value.text(np.frombuffer(x, "<u4")))
 
     return encoded.select("doc_id", "ids", text("ids").alias("text"))
 
 
+def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of what `encode` and `decode` give.
+
+    Both run in one function, so that a core needs one Python process and neither ids nor texts
+    leave it. A NULL text counts as empty.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, text = Encoder(vocabulary.value), vocabulary.value.text
+        for texts in batches:
+            rows = [(len(i), sha256(i).hexdigest(), sha256(text(i).encode()).hexdigest()) for i in encoder.encode(texts.tolist())]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("d")).select("doc_id", "d.*")
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    tokenizer = tokenizer or default_tokenizer()
-    encoded = encode(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
-    return decode(encoded, tokenizer).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    return round_trip_digests(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer or default_tokenizer())
 
 
 def default_tokenizer() -> str:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.bpe import AT_ONCE, Encoder, Vocabulary, default_tokenizer
+from quayside.llm.bpe import Encoder, Vocabulary, default_tokenizer
 
 CAPACITY = 4096
 BLOCK = 256  # sequences that are filled together
@@ -100,14 +100,13 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: in
     Texts are encoded where they are packed, so that a task holds the ids of one block only.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
-    end = end_token.to_bytes(4, "little")
+    end = np.array([end_token], np.uint32)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            for at in range(0, len(batch), AT_ONCE):
-                some = batch[at : at + AT_ONCE]
-                yield some["doc_id"].tolist(), [ids + end for ids in encoder.encode(some["text"].tolist())]
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
+                yield [doc_id], [np.append(ids, end).tobytes()]
 
     return _pack(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), encoded, capacity)
 
