@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from hashlib import sha256
 from itertools import count, filterfalse
 
@@ -47,7 +48,8 @@ class Vocabulary:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+            self.text_of_file = f.read()
+        spec = json.loads(self.text_of_file)
         model, steps = spec["model"], spec["pre_tokenizer"]["pretokenizers"]
         kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
         if model["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase"] or spec["decoder"]:
@@ -65,6 +67,12 @@ class Vocabulary:
         names = {i: t for t, i in (ids | self.special).items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Vocabulary) and self.text_of_file == other.text_of_file
+
+    def __hash__(self) -> int:
+        return hash(self.text_of_file)
+
     def text(self, ids: np.ndarray) -> str:
         """The tokens of ids, joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -240,12 +248,10 @@ class Encoder(RunEncoder):
         words: list[str] = []
         plain: list[str] = []
         for run in runs:
-            if "<|" in run and self.marks.search(run):  # what lies between special tokens is text of its own
-                words += self._split(plain)
+            apart = self._apart(run)
+            if apart:
+                words += [*self._split(plain), *apart, " "]
                 plain = []
-                for piece in filter(None, self.marks.split(run)):
-                    words += [piece] if piece in self.vocabulary.special else self._split([piece])[:-1]
-                words.append(" ")
             else:
                 plain.append(run)
         words += self._split(plain)
@@ -256,6 +262,13 @@ class Encoder(RunEncoder):
         ids, sizes = self.words.join(numbers)
         return ids, sums_between(sizes, np.flatnonzero(numbers == self.words.number[" "]) + 1)
 
+    def _apart(self, run: str) -> list[str]:
+        """Words of a run with special tokens; what lies between them is text of its own."""
+        if "<|" not in run or not self.marks.search(run):
+            return []
+        pieces = filter(None, self.marks.split(run))
+        return [w for p in pieces for w in ([p] if p in self.vocabulary.special else self._split([p])[:-1])]
+
     def _split(self, runs: list[str]) -> list[str]:
         """Words of all runs, with a blank after each run."""
         joined = " ".join([OTHER_SPACES.sub("\n", r) for r in runs] if OTHER_SPACES.search("".join(runs)) else runs)
@@ -289,6 +302,12 @@ class Encoder(RunEncoder):
         return [words[i] for i in order.tolist()], np.concatenate(ids).astype(np.uint32), np.concatenate(sizes)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: Vocabulary, kind: type[Encoder] = Encoder) -> Encoder:
+    """The encoder of this Python process, which serves many tasks in turn and keeps what it knows."""
+    return kind(vocabulary)
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids): the token ids of every text as little-endian unsigned 32-bit integers.
 
@@ -299,7 +318,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         for texts in batches:
             yield pd.Series([i.tobytes() for i in encoder.encode(texts.tolist())])
 
@@ -328,7 +347,7 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, text = Encoder(vocabulary.value), vocabulary.value.text
+        encoder, text = encoder_of(vocabulary.value), vocabulary.value.text
         for texts in batches:
             rows = [(len(i), sha256(i).hexdigest(), sha256(text(i).encode()).hexdigest()) for i in encoder.encode(texts.tolist())]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.bpe import Encoder, Vocabulary, default_tokenizer
+from quayside.llm.bpe import Vocabulary, default_tokenizer, encoder_of
 
 CAPACITY = 4096
 BLOCK = 256  # sequences that are filled together
@@ -103,7 +103,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: in
     end = np.array([end_token], np.uint32)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        encoder = Encoder(vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
                 yield [doc_id], [np.append(ids, end).tobytes()]

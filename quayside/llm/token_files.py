@@ -2,8 +2,8 @@
 
 The ids of all documents, each followed by an end token, stand one after another in the order of
 doc_id. They are cut into sequences of equal length. A file is an Arrow IPC file; its batches have
-two columns of fixed-size lists, `ids` (uint32) and `mask` (uint8), so that any sequence is found
-by arithmetic and read without copying or parsing:
+two columns of fixed-size lists, `ids` (the narrowest unsigned integers that hold the vocabulary)
+and `mask` (uint8), so that any sequence is found by arithmetic and read without copying or parsing:
 
     mask 0: padding, after the last token of a file only
     mask 1: token
@@ -16,7 +16,8 @@ name ends with .docs.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,41 +28,57 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayside.llm.bpe import RunEncoder, default_tokenizer
+from quayside.llm.bpe import Encoder, Vocabulary, byte_letters, default_tokenizer, encoder_of
 from quayside.llm.storage import shared_folder, stored
 from quayside.llm.warc import open_path
 
 LENGTH = 2048  # tokens of a sequence
 TOGETHER = 256  # sequences of a batch; all batches of a file but the last have as many
-REMEMBERED = 256 << 20  # bytes that known runs of characters may take in a task
 FILES = "path string, partition int, n_tokens long"
 
 
-def run_encoder(tokenizer: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """Encodes runs of characters without white space with a tokenizer given as JSON text.
+class LibraryEncoder(Encoder):
+    """Encodes with the tokenizers library and keeps the ids of runs and words.
 
-    Its special tokens are recognised, none are added.
+    Texts are taken apart here and the library's model encodes their words, which takes half the
+    time. Only the library knows which characters after U+024F it takes for letters, so it gets
+    the runs that hold any as they are.
     """
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
 
-    def encode(runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = library.encode(runs, is_pretokenized=True, add_special_tokens=False)
-        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(runs))
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        self.library = Tokenizer.from_str(vocabulary.text_of_file)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.letters = dict(enumerate(byte_letters()))
 
-    return encode
+    def _apart(self, run: str) -> list[str]:
+        return [run] if _is_rare(run) else super()._apart(run)
+
+    def _merge(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        tokenize, letters = self.library.model.tokenize, self.letters
+        ids = [
+            self.library.encode(w, add_special_tokens=False).ids
+            if _is_rare(w)
+            else [t.id for t in tokenize(w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(letters))]
+            for w in words
+        ]
+        return words, np.array([*chain.from_iterable(ids)], np.uint32), np.array([*map(len, ids)], np.int64)
+
+
+def _is_rare(run: str) -> bool:
+    return not run.isascii() and max(run) > "\u024f"
 
 
 class SequenceWriter:
     """One file of sequences, and beside it the doc_id values that belong to it."""
 
-    def __init__(self, path: str, length: int):
-        self.length, self.n_tokens = length, 0
+    def __init__(self, path: str, length: int, kind: np.dtype):
+        self.length, self.kind, self.n_tokens = length, kind, 0
         self.ids, self.masks, self.n_waiting = [], [], 0  # of less than a batch
         system, at = open_path(path)
         system.create_dir(at.rpartition("/")[0], recursive=True)
-        lists = [(name, pa.list_(kind, length)) for name, kind in (("ids", pa.uint32()), ("mask", pa.uint8()))]
+        lists = [(name, pa.list_(kind, length)) for name, kind in (("ids", pa.from_numpy_dtype(kind)), ("mask", pa.uint8()))]
         self.schema, self.docs_schema = pa.schema(lists), pa.schema([("doc_id", pa.int64())])
         self.outputs = [system.open_output_stream(at), system.open_output_stream(f"{at}.docs")]
         self.sequences = pa.ipc.new_file(self.outputs[0], self.schema)
@@ -73,7 +90,7 @@ class SequenceWriter:
             mask = np.ones(len(ids), np.uint8)
             mask[-1] = 2
             self.n_tokens += len(ids)
-            self._wait(ids, mask)
+            self._wait(ids.astype(self.kind), mask)
             if self.n_waiting >= TOGETHER * self.length:
                 self._write(TOGETHER * self.length)
 
@@ -96,7 +113,7 @@ class SequenceWriter:
     def close(self) -> int:
         """Pads and writes the last sequences; returns the number of tokens."""
         padding = -self.n_waiting % self.length
-        self._wait(np.zeros(padding, np.uint32), np.zeros(padding, np.uint8))
+        self._wait(np.zeros(padding, self.kind), np.zeros(padding, np.uint8))
         if self.n_waiting:
             self._write(self.n_waiting)
         for part in (self.sequences, self.docs, *self.outputs):
@@ -111,16 +128,16 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_token: int
     A NULL text counts as empty. tokenizer: path of a file of the tokenizers library, read by the
     driver. Only files of tasks that succeeded are listed.
     """
-    with open(tokenizer, encoding="utf-8") as f:
-        spec = docs.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
     end = np.array([end_token], np.uint32)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, file = TaskContext.get(), None
-        encoder = RunEncoder(run_encoder(spec.value), REMEMBERED)
+        encoder = encoder_of(vocabulary.value, LibraryEncoder)
+        kind = np.min_scalar_type(len(vocabulary.value.tokens) - 1)
         path = f"{folder}/{task.partitionId():05d}-{task.taskAttemptId()}.arrow"
         for batch in batches:
-            file = file or SequenceWriter(path, length)
+            file = file or SequenceWriter(path, length, kind)
             ids = [None if i is None else int(i) for i in batch["doc_id"]]
             file.add(ids, (np.append(i, end) for i in encoder.encode(batch["text"].tolist())))
         if file:
@@ -146,7 +163,10 @@ def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarra
 
 
 def read_documents(files: DataFrame) -> DataFrame:
-    """Documents found in files: doc_id, start (tokens before it in all files), n_tokens, ids_crc32."""
+    """Documents found in files: doc_id, start (tokens before it in all files), n_tokens, ids_crc32.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,6 +176,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                 size = crc = 0
                 for n in range(sequences.num_record_batches):
                     ids, mask = (sequences.get_batch(n).column(c).flatten().to_numpy() for c in ("ids", "mask"))
+                    ids = ids.astype("<u4")
                     rows, at = [], 0
                     for end in (np.flatnonzero(mask == 2) + 1).tolist():
                         size, crc = size + end - at, zlib.crc32(ids[at:end], crc)
