@@ -2,15 +2,12 @@
 
 The ids of all documents, each followed by an end token, stand one after another in the order of
 doc_id. They are cut into sequences of equal length. A file is an Arrow IPC file; its batches have
-two columns of fixed-size lists, `ids` (the narrowest unsigned integers that hold the vocabulary)
-and `mask` (uint8), so that any sequence is found by arithmetic and read without copying or parsing:
+two columns of fixed-size lists, so that any sequence is found by arithmetic and read without
+copying or parsing: `ids`, the narrowest unsigned integers that hold the vocabulary, and `mask`,
+one bit for each, which is false for the padding after the last token of a file.
 
-    mask 0: padding, after the last token of a file only
-    mask 1: token
-    mask 2: last token of a document; the end token's id can also occur inside a text
-
-The doc_id values of its documents, in the same order, are in a second Arrow file beside it, whose
-name ends with .docs.
+The end token's id can also occur inside a text. So a second Arrow file beside it, whose name ends
+with .docs, lists doc_id and n_tokens of the documents in the same order.
 """
 
 from __future__ import annotations
@@ -75,47 +72,46 @@ class SequenceWriter:
 
     def __init__(self, path: str, length: int, kind: np.dtype):
         self.length, self.kind, self.n_tokens = length, kind, 0
-        self.ids, self.masks, self.n_waiting = [], [], 0  # of less than a batch
+        self.waiting, self.n_waiting = [], 0  # ids of less than a batch
         system, at = open_path(path)
         system.create_dir(at.rpartition("/")[0], recursive=True)
-        lists = [(name, pa.list_(kind, length)) for name, kind in (("ids", pa.from_numpy_dtype(kind)), ("mask", pa.uint8()))]
-        self.schema, self.docs_schema = pa.schema(lists), pa.schema([("doc_id", pa.int64())])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
+        self.docs_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
         self.outputs = [system.open_output_stream(at), system.open_output_stream(f"{at}.docs")]
         self.sequences = pa.ipc.new_file(self.outputs[0], self.schema)
         self.docs = pa.ipc.new_file(self.outputs[1], self.docs_schema)
 
     def add(self, doc_ids: list[int | None], documents: Iterable[np.ndarray]) -> None:
-        self.docs.write_batch(pa.record_batch([pa.array(doc_ids, pa.int64())], schema=self.docs_schema))
+        sizes = []
         for ids in documents:
-            mask = np.ones(len(ids), np.uint8)
-            mask[-1] = 2
-            self.n_tokens += len(ids)
-            self._wait(ids.astype(self.kind), mask)
+            sizes.append(len(ids))
+            self._wait(ids.astype(self.kind))
             if self.n_waiting >= TOGETHER * self.length:
                 self._write(TOGETHER * self.length)
+        self.n_tokens += sum(sizes)
+        self.docs.write_batch(pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64())], schema=self.docs_schema))
 
-    def _wait(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        self.ids.append(ids)
-        self.masks.append(mask)
+    def _wait(self, ids: np.ndarray) -> None:
+        self.waiting.append(ids)
         self.n_waiting += len(ids)
 
-    def _write(self, size: int) -> None:
+    def _write(self, size: int, padding: int = 0) -> None:
         """Writes batches of size tokens; what is left over goes on waiting."""
-        ids, mask = np.concatenate(self.ids), np.concatenate(self.masks)
+        ids = np.concatenate(self.waiting)
         whole = len(ids) - len(ids) % size
         for start in range(0, whole, size):
-            part = slice(start, start + size)
-            lists = [pa.FixedSizeListArray.from_arrays(pa.array(values[part]), self.length) for values in (ids, mask)]
+            mask = np.arange(size) < size - padding
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (ids[start : start + size], mask)]
             self.sequences.write_batch(pa.record_batch(lists, schema=self.schema))
-        self.ids, self.masks, self.n_waiting = [], [], 0
-        self._wait(ids[whole:], mask[whole:])
+        self.waiting, self.n_waiting = [], 0
+        self._wait(ids[whole:])
 
     def close(self) -> int:
         """Pads and writes the last sequences; returns the number of tokens."""
         padding = -self.n_waiting % self.length
-        self._wait(np.zeros(padding, self.kind), np.zeros(padding, np.uint8))
+        self._wait(np.zeros(padding, self.kind))
         if self.n_waiting:
-            self._write(self.n_waiting)
+            self._write(self.n_waiting, padding)
         for part in (self.sequences, self.docs, *self.outputs):
             part.close()
         return self.n_tokens
@@ -155,11 +151,28 @@ def open_file(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(at) if isinstance(system, LocalFileSystem) else system.open_input_file(at))
 
 
-def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """Ids and mask of one sequence of a file, as views of its memory."""
     batch = file.get_batch(number // TOGETHER)
-    ids, mask = (batch.column(c)[number % TOGETHER].values.to_numpy() for c in ("ids", "mask"))
-    return ids, mask
+    ids, mask = (batch.column(c)[number % TOGETHER].values for c in ("ids", "mask"))
+    return ids.to_numpy(), mask
+
+
+def _documents(path: str, start: int) -> Iterator[pd.DataFrame]:
+    """doc_id, start, n_tokens and ids_crc32 of the documents of a file, which begins at start."""
+    docs, sequences = open_file(f"{path}.docs").read_all(), open_file(path)
+    sizes = docs["n_tokens"].to_numpy()
+    starts, names = start + sizes.cumsum() - sizes, docs["doc_id"].to_pylist()
+    doc, left, crc = 0, int(sizes[0]), 0
+    for n in range(sequences.num_record_batches):
+        ids, rows, at = sequences.get_batch(n).column("ids").flatten().to_numpy().astype("<u4"), [], 0
+        while doc < len(sizes) and at + left <= len(ids):
+            rows.append((names[doc], int(starts[doc]), int(sizes[doc]), zlib.crc32(ids[at : at + left], crc)))
+            doc, at, crc = doc + 1, at + left, 0
+            left = int(sizes[doc]) if doc < len(sizes) else 0
+        if doc < len(sizes):
+            crc, left = zlib.crc32(ids[at:], crc), left - len(ids) + at
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"], dtype=object)
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -171,20 +184,7 @@ def read_documents(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"], strict=True):
-                docs, sequences = open_file(f"{path}.docs"), open_file(path)
-                names = (i for n in range(docs.num_record_batches) for i in docs.get_batch(n).column("doc_id").to_pylist())
-                size = crc = 0
-                for n in range(sequences.num_record_batches):
-                    ids, mask = (sequences.get_batch(n).column(c).flatten().to_numpy() for c in ("ids", "mask"))
-                    ids = ids.astype("<u4")
-                    rows, at = [], 0
-                    for end in (np.flatnonzero(mask == 2) + 1).tolist():
-                        size, crc = size + end - at, zlib.crc32(ids[at:end], crc)
-                        rows.append((next(names), start, size, crc))
-                        start, size, crc, at = start + size, 0, 0, end
-                    rest = ids[at:][mask[at:] > 0]
-                    size, crc = size + len(rest), zlib.crc32(rest, crc)
-                    yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"], dtype=object)
+                yield from _documents(path, start)
 
     # One row per file, so this window is small.
     before = F.sum("n_tokens").over(Window.orderBy("partition")) - F.col("n_tokens")

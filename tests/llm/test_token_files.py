@@ -53,8 +53,8 @@ def test_sequences_are_views_of_the_file(spark, texts, library):
         numbers = range(-(-n_tokens // 8))
         for n in (numbers[0], *random.Random(1).sample(numbers, 30), numbers[-1]):
             ids, mask = token_files.sequence(file, n)
-            assert len(ids) == 8 and not ids.flags.owndata
-            assert ids[mask > 0].tolist() == own[8 * n : 8 * n + 8]
+            assert len(ids) == len(mask) == 8 and not ids.flags.owndata
+            assert ids[: mask.true_count].tolist() == own[8 * n : 8 * n + 8]
     assert not whole
 
 
