@@ -26,7 +26,7 @@ from quayside.llm.storage import stored
 LONGEST = 5  # words of a phrase
 LEAST = 100  # occurrences of a phrase
 TOP = 2000  # phrases reported for a language
-AT_ONCE = 1 << 23  # characters of texts whose suffixes are sorted together
+AT_ONCE = 1 << 22  # characters of texts whose suffixes are sorted together
 RANGES = 2  # ranges of suffixes for each shuffle partition
 SAMPLED = 50  # suffixes that place the border of a range, about
 PARTS = 64  # parts in which a language is ranked first
@@ -43,7 +43,7 @@ def suffixes_of(texts: list[str], langs: list[str]) -> tuple[pa.Array, np.ndarra
     split = pc.ascii_split_whitespace(pa.array(plain, pa.large_binary()).cast(pa.large_string()))
     strings = pa.concat_arrays([split.flatten(), pa.array([*langs, "", "."], pa.large_string())]).dictionary_encode()
     order = pc.sort_indices(strings.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     numbers = rank[strings.indices.to_numpy()]
     sizes = np.diff(split.offsets.to_numpy())
@@ -51,13 +51,13 @@ def suffixes_of(texts: list[str], langs: list[str]) -> tuple[pa.Array, np.ndarra
     words = np.where(words == numbers[-1], 0, words)
     columns = [words]
     for n in range(1, LONGEST):
-        columns.append(np.where(columns[-1] > 0, np.append(words[n:], np.zeros(n, np.int64))[: len(words)], 0))
+        columns.append(np.where(columns[-1] > 0, np.append(words[n:], np.zeros(n, np.int32))[: len(words)], 0))
     columns = [c[words > 0] for c in (lang, *columns)]
     # As many columns as fit are sorted as one integer.
     bits = len(order).bit_length()
     keys = []
     for start in range(0, len(columns), 63 // bits):
-        key = np.zeros_like(columns[0])
+        key = np.zeros(len(columns[0]), np.int64)
         for column in columns[start : start + 63 // bits]:
             key = key << bits | column
         keys.append(key)
@@ -80,6 +80,21 @@ def places_of(borders: list[list[str]], words: list[str], suffixes: np.ndarray)
     return places
 
 
+def _blocks(borders: list[list[str]], words: pa.Array, suffixes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The suffixes of each range that has any, numbered by a word list of its own."""
+    places = np.array([0, *places_of(borders, words.to_pylist(), suffixes), len(counts)])
+    ranges = np.flatnonzero(np.diff(places))
+    lists, packed = [], []
+    for start, end in zip(places[ranges], places[ranges + 1], strict=True):
+        numbers, used = pd.factorize(suffixes[:, start:end].ravel())
+        lists.append(used)
+        packed.append([a.astype(np.min_scalar_type(a.max())).tobytes() for a in (numbers, counts[start:end])])
+    ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+    strings = pa.ListArray.from_arrays(ends, words.cast(pa.string()).take(pa.array(np.concatenate([np.empty(0, np.int32), *lists]))))
+    columns = [pa.array(ranges, pa.int32()), strings, *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))]
+    return pa.record_batch(columns, ["range", "words", "suffixes", "counts"])
+
+
 def frequent_beginnings(suffixes: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(suffix, n, count) for all different first n words of suffixes that occur at least so often."""
     draw, waiting = Random(0).randrange, [(np.arange(suffixes.shape[1]), 0)]
@@ -116,18 +131,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     borders = docs.sparkSession.sparkContext.broadcast(_borders(docs))
 
-    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in batch.groupby(batch["text"].str.len().cumsum() // AT_ONCE):
-                words, suffixes, counts = suffixes_of(part["text"].tolist(), part["lang"].tolist())
-                places = [0, *places_of(borders.value, words.to_pylist(), suffixes), len(counts)]
-                rows = []
-                for n, (start, end) in enumerate(zip(places, places[1:], strict=False)):
-                    if start < end:
-                        numbers, used = pd.factorize(suffixes[:, start:end].ravel())
-                        packed = (a.astype(np.min_scalar_type(a.max())).tobytes() for a in (numbers, counts[start:end]))
-                        rows.append((n, words.take(pa.array(used)).to_pylist(), *packed))
-                yield pd.DataFrame(rows, columns=["range", "words", "suffixes", "counts"])
+            slices = pc.utf8_length(batch["text"]).to_numpy().cumsum(dtype=np.int64) // AT_ONCE
+            starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(slices)], strict=True):
+                part = batch.slice(start, end - start)
+                yield _blocks(borders.value, *suffixes_of(part["text"].to_pylist(), part["lang"].to_pylist()))
 
     def count(blocks: pa.Table) -> pa.Table:
         lists = blocks["words"].combine_chunks()
@@ -151,7 +161,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
         texts = pa.array([[words[w] for w in p] for p in phrases], pa.list_(pa.string()))
         return pa.table([texts, pa.array(phrases.values(), pa.int64())], ["words", "count"])
 
-    blocks = docs.mapInPandas(sort, BLOCKS)
+    blocks = docs.mapInArrow(sort, BLOCKS)
     counted = blocks.groupBy("range").applyInArrow(count, "words array<string>, count long")
     return counted.groupBy("words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 

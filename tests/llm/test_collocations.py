@@ -50,7 +50,7 @@ def rows():
 
 def test_phrases_equal_brute_force(spark, rows, monkeypatch):
     docs = spark.createDataFrame([(t, l, 1, "w") for t, l in rows], "text string, lang string, count int, words string").repartition(5)
-    for least, top, at_once in ((3, 40, 1 << 23), (20, 2000, 500)):
+    for least, top, at_once in ((3, 40, 1 << 22), (20, 2000, 500)):
         monkeypatch.setattr(collocations, "AT_ONCE", at_once)
         got = [tuple(r) for r in collocations.collocations(docs, least, top).collect()]
         assert sorted(got) == sorted(brute_force(rows, least, top))
