@@ -5,6 +5,10 @@ of which the first five count. Suffixes are sent to ranges by their leading word
 first, so that equal beginnings meet. A multikey quicksort over pointers then parts each range
 three ways, word by word. What is equal in the first words is one phrase and its size the phrase's
 count; parts that are too small to hold a frequent phrase are abandoned at once.
+
+A rare word ends every suffix that it is in, since no frequent phrase has one. Which words are rare
+is known from a count of all words, kept in a bitmap of fixed size. A rare word that shares its bit
+with a frequent one costs some work and changes nothing.
 """
 
 from __future__ import annotations
@@ -13,11 +17,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import chain
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +36,24 @@ AT_ONCE = 1 << 22  # characters of texts whose suffixes are sorted together
 RANGES = 2  # ranges of suffixes for each shuffle partition
 SAMPLED = 50  # suffixes that place the border of a range, about
 PARTS = 64  # parts in which a language is ranked first
+BITS = 1 << 26  # of the bitmap of frequent words
 FOLDED = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if c in range(65, 91) else c for c in range(256))
-BLOCKS = "range int, words array<string>, suffixes binary, counts binary"
+BLOCKS = "range int, words binary, suffixes binary, counts binary"
+
+
+def words_of(texts: list[str]) -> pa.LargeListArray:
+    """The lower-cased words of every text, with a full stop where a phrase has to end."""
+    plain = [t.encode().translate(FOLDED).replace(b".", b" . ") + b" ." for t in texts]
+    return pc.ascii_split_whitespace(pa.array(plain, pa.large_binary()).cast(pa.large_string()))
 
 
-def suffixes_of(texts: list[str], langs: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def suffixes_of(texts: list[str], langs: list[str], frequent: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words in order, the distinct suffixes in order, one a column, and the count of each.
 
     A column has the number of the language and of LONGEST words; 0, the empty word, is the end.
+    frequent: bytes of the bitmap of frequent words; without it, all words count as frequent.
     """
-    plain = [t.encode().translate(FOLDED).replace(b".", b" . ") + b" ." for t in texts]
-    split = pc.ascii_split_whitespace(pa.array(plain, pa.large_binary()).cast(pa.large_string()))
+    split = words_of(texts)
     strings = pa.concat_arrays([split.flatten(), pa.array([*langs, "", "."], pa.large_string())]).dictionary_encode()
     order = pc.sort_indices(strings.dictionary).to_numpy()
     rank = np.empty(len(order), np.int32)
@@ -49,10 +62,14 @@ def suffixes_of(texts: list[str], langs: list[str]) -> tuple[pa.Array, np.ndarra
     sizes = np.diff(split.offsets.to_numpy())
     words, lang = numbers[: sizes.sum()], np.repeat(numbers[sizes.sum() : -2], sizes)
     words = np.where(words == numbers[-1], 0, words)
+    real = words > 0
+    if frequent is not None:
+        bits = np.fromiter((crc32(w.encode()) % BITS for w in strings.dictionary.take(order).to_pylist()), np.int64, len(order))
+        words = np.where((frequent[bits >> 3] >> (bits & 7) & 1)[words] > 0, words, 0)
     columns = [words]
     for n in range(1, LONGEST):
         columns.append(np.where(columns[-1] > 0, np.append(words[n:], np.zeros(n, np.int32))[: len(words)], 0))
-    columns = [c[words > 0] for c in (lang, *columns)]
+    columns = [c[real] for c in (lang, *columns)]
     # As many columns as fit are sorted as one integer.
     bits = len(order).bit_length()
     keys = []
@@ -84,14 +101,17 @@ def _blocks(borders: list[list[str]], words: pa.Array, suffixes: np.ndarray, cou
     """The suffixes of each range that has any, numbered by a word list of its own."""
     places = np.array([0, *places_of(borders, words.to_pylist(), suffixes), len(counts)])
     ranges = np.flatnonzero(np.diff(places))
-    lists, packed = [], []
+    lists, packed, zstd = [], [], zstandard.ZstdCompressor(1).compress
     for start, end in zip(places[ranges], places[ranges + 1], strict=True):
         numbers, used = pd.factorize(suffixes[:, start:end].ravel())
-        lists.append(used)
-        packed.append([a.astype(np.min_scalar_type(a.max())).tobytes() for a in (numbers, counts[start:end])])
+        order = used.argsort()
+        lists.append(used[order])
+        numbers = order.argsort()[numbers]
+        packed.append([zstd(a.astype(np.min_scalar_type(a.max())).tobytes()) for a in (numbers, counts[start:end])])
     ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
-    strings = pa.ListArray.from_arrays(ends, words.cast(pa.string()).take(pa.array(np.concatenate([np.empty(0, np.int32), *lists]))))
-    columns = [pa.array(ranges, pa.int32()), strings, *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))]
+    strings = pa.ListArray.from_arrays(ends, words.take(pa.array(np.concatenate([np.empty(0, np.int32), *lists]))))
+    names = [zstd(w.as_buffer()) for w in pc.binary_join(strings, pa.scalar("\n", pa.large_string()))]
+    columns = [pa.array(ranges, pa.int32()), *(pa.array(c, pa.binary()) for c in (names, *([p[i] for p in packed] for i in (0, 1))))]
     return pa.record_batch(columns, ["range", "words", "suffixes", "counts"])
 
 
@@ -128,27 +148,26 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     docs: text and lang; a NULL text is empty, a NULL language `und`. A language without a word
     after it has the count of all its words. Other columns are ignored.
     """
-    docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    borders = docs.sparkSession.sparkContext.broadcast(_borders(docs))
+    # Encoded, the name of a language has no line end, which parts the words of a block.
+    docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang"))
+    shared = docs.sparkSession.sparkContext.broadcast((_borders(docs), _frequent_words(docs, least)))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slices = pc.utf8_length(batch["text"]).to_numpy().cumsum(dtype=np.int64) // AT_ONCE
-            starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
-            for start, end in zip(starts, [*starts[1:], len(slices)], strict=True):
-                part = batch.slice(start, end - start)
-                yield _blocks(borders.value, *suffixes_of(part["text"].to_pylist(), part["lang"].to_pylist()))
+        for part in _slices(batches):
+            yield _blocks(shared.value[0], *suffixes_of(part["text"].to_pylist(), part["lang"].to_pylist(), shared.value[1]))
 
     def count(blocks: pa.Table) -> pa.Table:
-        lists = blocks["words"].combine_chunks()
-        strings = pa.concat_arrays([lists.flatten(), pa.array([""])]).dictionary_encode()
+        unpack = zstandard.ZstdDecompressor().decompress
+        columns = [[unpack(b.as_buffer()) for b in blocks[c]] for c in ("words", "suffixes", "counts")]
+        lists = pc.split_pattern(pa.array(columns[0], pa.large_binary()).cast(pa.large_string()), "\n")
+        strings = pa.concat_arrays([lists.flatten(), pa.array([""], pa.large_string())]).dictionary_encode()
         order = pc.sort_indices(strings.dictionary).to_numpy()
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         numbers, start, parts = rank[strings.indices.to_numpy()], 0, []
-        for size, packed, times in zip(lists.value_lengths().to_pylist(), blocks["suffixes"], blocks["counts"], strict=True):
-            table = np.frombuffer(packed.as_buffer(), np.min_scalar_type(size - 1)).reshape(LONGEST + 1, -1)
-            times = np.frombuffer(times.as_buffer(), f"u{times.as_buffer().size // table.shape[1]}")
+        for size, packed, times in zip(lists.value_lengths().to_pylist(), *columns[1:], strict=True):
+            table = np.frombuffer(packed, np.min_scalar_type(size - 1)).reshape(LONGEST + 1, -1)
+            times = np.frombuffer(times, f"u{len(times) // table.shape[1]}")
             parts.append((numbers[start : start + size][table], times.astype(np.int64)))
             start += size
         suffixes, counts = np.concatenate([p for p, _ in parts], axis=1), np.concatenate([c for _, c in parts])
@@ -163,7 +182,33 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     blocks = docs.mapInArrow(sort, BLOCKS)
     counted = blocks.groupBy("range").applyInArrow(count, "words array<string>, count long")
-    return counted.groupBy("words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    counted = counted.groupBy("words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return counted.select(F.concat(F.array(F.url_decode(F.col("words")[0])), F.expr("slice(words, 2, size(words))")).alias("words"), "count")
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about AT_ONCE characters of text."""
+    for batch in batches:
+        numbers = pc.utf8_length(batch["text"]).to_numpy().cumsum(dtype=np.int64) // AT_ONCE
+        starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(numbers)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def _frequent_words(docs: DataFrame, least: int) -> np.ndarray:
+    """Bitmap of the words that occur so often, over all languages."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            yield pa.record_batch([f.cast(t) for f, t in zip(words_of(part["text"].to_pylist()).flatten().value_counts().flatten(), (pa.string(), pa.int64()), strict=True)], ["word", "count"])
+
+    words = docs.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    bit = F.crc32("word") % BITS + 1
+    parts = words.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    bitmap = np.zeros((BITS >> 15, 1 << 12), np.uint8)
+    for number, part in parts.collect():
+        bitmap[number - 1] = np.frombuffer(part, np.uint8)
+    return bitmap.ravel()
 
 
 def _borders(docs: DataFrame) -> list[list[str]]:
