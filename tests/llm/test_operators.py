@@ -190,6 +190,21 @@ def test_shards_are_even_and_keep_copies_together(docs, texts, none):
     assert len(copies) == 1 and sharding.balanced_shards(none.select("doc_id", "key")).count() == 0
 
 
+def test_equal_texts_are_split_at_borders_only(spark, monkeypatch):
+    """Made-up keys: groups of two and of ten, single rows and one key that fills more than a shard."""
+    monkeypatch.setattr(sharding, "NUMBERED_TOGETHER", 3000)
+    keys = [i for i in range(5000) for _ in range(2 if i % 2 else 10)] + [*range(10_000, 13_000)] + [-1] * 9000
+    df = spark.createDataFrame([(i, str(k)) for i, k in enumerate(keys)], "doc_id long, key string")
+    got = sharding.balanced_shards(df, 8).collect()
+    sizes, shards_of = Counter(r["shard"] for r in got), {}
+    for r in got:
+        shards_of.setdefault(keys[r["doc_id"]], set()).add(r["shard"])
+    assert len(got) == len(keys) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(len(s) > 1 for s in shards_of.values()) <= 7 and len(shards_of[-1]) > 1
+    for shard in range(8):
+        assert sorted(r["slot"] for r in got if r["shard"] == shard) == [*range(sizes[shard])]
+
+
 def test_rows_with_repeated_or_missing_ids_have_places_of_their_own(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")] * 3
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
