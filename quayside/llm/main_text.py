@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 400
 TOGETHER = 500  # pages whose nodes are scored at once
-UNREAD = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "button"}
+UNREAD = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+HEAD = {"head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}  # what a head may hold
+BEYOND_BUTTON = set("article main section aside nav header footer table ul ol p h1 h2 h3 h4 h5 h6 form body".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var".split())
 ENDS_BEFORE = {  # open elements that end where another begins
@@ -34,7 +36,7 @@ MAIN_WORDS = set("article articlebody body content entry main post story text".s
 ASIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie consent footer header masthead menu "
     "modal nav navbar navigation newsletter notice popup promo recommended related reply respond share sidebar social "
-    "sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
+    "sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 SHOWN = 12  # features that don't depend on names in the markup
 
@@ -76,9 +78,11 @@ class Page(HTMLParser):
         self.piece = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNREAD:
-            self.unread.append(tag)
-        if self.unread:
+        if self.unread and self.unread[0] in ("button", "select") and tag in BEYOND_BUTTON:
+            self.unread = []  # it was never closed
+        if self.unread or tag in UNREAD:
+            if tag not in VOID:
+                self.unread.append(tag)
             return
         if tag in VOID:
             self.piece.append(" ")
@@ -90,7 +94,7 @@ class Page(HTMLParser):
             return
         self._end_block()
         self.link = False
-        while (top := self.nodes[self.open[-1]].tag) == "p" or top in ENDS_BEFORE.get(tag, ()):
+        while (top := self.nodes[self.open[-1]].tag) == "p" or top in ENDS_BEFORE.get(tag, ()) or (top == "head" and tag not in HEAD):
             self.open.pop()
         above = self.nodes[self.open[-1]]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
@@ -100,10 +104,13 @@ class Page(HTMLParser):
         self.open.append(len(self.nodes) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unread:
-            if tag in self.unread:
-                del self.unread[self.unread.index(tag) :]
+        if tag in self.unread:
+            del self.unread[len(self.unread) - 1 - self.unread[::-1].index(tag) :]
             return
+        if self.unread:
+            if tag in INLINE or all(self.nodes[i].tag != tag for i in self.open):
+                return
+            self.unread = []  # what holds the unclosed element ends
         if tag == "a":
             self.link = False
         if tag in INLINE or tag in VOID:
@@ -149,7 +156,7 @@ def features(page: Page) -> tuple[np.ndarray, np.ndarray]:
             n.depth, np.log1p(n.chars), n.linked / (n.chars + 1), n.chars / n.nodes, nodes[n.parent].children, n.place,
             n.chars / total, n.chars / (nodes[n.parent].chars + 1), n.paragraphs / n.nodes, 100 * n.stops / (n.chars + 1),
             n.tag[:1] == "h" and n.tag[1:].isdigit(), n.tag == "p",
-            holds[0], within[i] and not out[i], main[i], within[i], holds[i], aside[i], out[i], bool(n.words & MAIN_WORDS),
+            holds[0], main[i], within[i], holds[i], aside[i], out[i], bool(n.words & MAIN_WORDS),
         )
         for i, n in enumerate(nodes)
     ]
@@ -253,7 +260,7 @@ def train(pages: DataFrame) -> Scorer:
     # Names in the markup tell nearly all; without them it takes more trees.
     fitted = [
         Trees.of(GBTClassifier(maxIter=n, maxDepth=4, stepSize=0.3, seed=3).fit(rows.where(which))) if both else Trees([])
-        for which, n in (("marked", 3), ("NOT marked", 12))
+        for which, n in (("marked", 3), ("NOT marked", 24))
     ]
     found.unpersist()
     return Scorer(*fitted)

@@ -181,6 +181,31 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_text.main_text(df.limit(0)).count() == 0
 
 
+def test_articles_are_found_in_varied_pages(spark):
+    """Made-up pages: unclosed elements, other tags, names in the markup that mislead, no article mark."""
+    trees = main_text.train(spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet"))
+    r = random.Random(12)
+    sentence = lambda: " ".join("".join(r.choices("aeinorst", k=r.randint(2, 8))) for _ in range(r.randint(8, 20))).capitalize() + "."
+    heads = ("<html><head><title>T</title></head><body>", "<title>T</title>", "<head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title><style>p{}</style>")
+    links = "".join(f"<li><a href=/{i}>Part {i}</a></li>" for i in range(6))
+    before = (f"<nav><ul>{links}</ul></nav>", "<header><button>Menu</header>", "<div class=ad>Buy now.</div>", "<noscript><p>Turn it on.</p></noscript>", "<div><select><option>A<option>B</div>")
+    want, rows = {}, []
+    for i in range(120):
+        blocks = [" ".join(sentence() for _ in range(r.randint(2, 6))) for _ in range(r.randint(3, 8))]
+        if i % 4:
+            tag, named = r.choice(["article", "main"]), r.choice(["", " class=search-result", " class=post"])
+        else:
+            tag, named = "div", ""
+        body = "".join(f"<p{named if tag != 'div' else ''}>{b}</p>" if r.random() < 0.7 else f"<p>{b}" for b in blocks)
+        page = r.choice(heads) + "".join(r.sample(before, 2)) + f"<{tag}>{body}</{tag}><footer>&copy; all</footer>"
+        rows.append((i, page))
+        want[i] = "\n".join(blocks)
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url")
+    got = {x["page_id"]: x["text"] for x in main_text.main_text(pages, trees).collect()}
+    assert [i for i in want if i % 4 and got[i] != want[i]] == []
+    assert sum(got[i] == want[i] for i in want if i % 4 == 0) >= 24  # of 30 that mark no article
+
+
 def test_shards_are_even_and_keep_copies_together(docs, texts, none):
     df = docs.selectExpr("doc_id", "text AS key", "fingerprint AS want", "'b' AS bucket")
     got = {r["doc_id"]: r for r in sharding.balanced_shards(df, 4).collect()}
@@ -232,16 +257,36 @@ def test_toxicity_on_held_out_texts_and_without_labels(spark, docs, none):
     assert toxicity.score(none, labels).count() == 0
 
 
-def test_fingerprints_follow_words_not_their_form(spark, docs, texts, none):
+def test_fingerprints_follow_words_not_their_form(spark):
     F = spots.F
     rows = [("The cat sat on the mat.",), ("the CAT,  sat on the mat",), ("Dogs ran to the wide river",), (None,), ("",)]
     sets = spark.createDataFrame(rows, "t string").select(spots.signatures(F.col("t")).alias("s"))
-    prints = [r[0] for r in sets.select(spots.fingerprint(F.col("s"))).collect()]
+    prints = [r[0] for r in sets.select(spots.fingerprint(spots.smallest(F.col("s")))).collect()]
     assert prints[0] == prints[1] != prints[2] and prints[3] == prints[4]
+
+
+def test_fingerprints_follow_edits(spark, docs, texts, none):
     order = sorted(range(len(texts)), reverse=True)
-    got = {(r["doc_id"] - (1 << 60)) // 3: r["next_text"] for r in spots.with_next_text(docs).collect()}
-    assert got == {i: texts[order[(k + 1) % len(order)]] or "" for k, i in enumerate(order)}
-    assert spots.with_next_text(none).count() == 0
+    after = {i: texts[order[(k + 1) % len(order)]] or "" for k, i in enumerate(order)}
+    edited = {i: (t or "")[: (len(t or "") + 1) // 2] + after[i][: len(t or "") // 2] for i, t in enumerate(texts)}
+    rows = [(kind, i, t) for kind, part in (("text", dict(enumerate(texts))), ("edited", edited)) for i, t in part.items()]
+    sets = spark.createDataFrame(rows, "kind string, i int, t string").select("kind", "i", spots.signatures(spots.F.col("t")).alias("s")).collect()
+    signatures = {(r["kind"], r["i"]): {*r["s"]} for r in sets}
+
+    def like(a, b):
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    got = {(r["doc_id"] - (1 << 60)) // 3: r for r in spots.compare_with_edits(docs).collect()}
+    assert len(got) == len(texts)
+    for i, r in got.items():
+        own, changed, other = signatures["text", i], signatures["edited", i], signatures["text", order[(len(texts) - i) % len(texts)]]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(texts[i] or ""), hashlib.sha256(edited[i].encode()).hexdigest())
+        prints = [[int(p[k : k + 16], 16) for k in range(0, len(p), 16)] for p in (r["fingerprint"], r["edited_fingerprint"])]
+        assert prints == [[s % (1 << 64) for s in sorted(x)[: spots.KEPT]] for x in (own, changed)]
+        assert abs(r["near_edited"] - like(own, changed)) < 0.15 and abs(r["near_next"] - like(own, other)) < 0.15
+        if max(len(own), len(changed), len(other)) <= spots.KEPT // 2:
+            assert (r["near_edited"], r["near_next"]) == (like(own, changed), like(own, other))
+    assert spots.compare_with_edits(none).count() == 0
 
 
 def test_similar_signature_sets_are_paired(spark):
