@@ -21,6 +21,7 @@ from quayside.llm.storage import stored
 
 WINDOW = 35
 ANCHOR = 8  # words whose hash may anchor a window
+MARKED = 62  # windows of one run, each of which has a bit of a long
 LARGEST_SHARD = 500  # variants around one anchor; windows of larger shards are counted one by one
 
 SPACE = np.zeros(256, bool)
@@ -53,7 +54,7 @@ class Hasher:
         return self.stretches(LETTERS[letters], edges[::2], edges[1::2])
 
     def runs(self, words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-        """Runs of windows with one anchor: hash of the anchor, hash of all words, start and windows."""
+        """Runs of up to MARKED windows with one anchor: hash of the anchor, hash of all words, start and windows."""
         n = len(words) - window + 1
         if n < 1:
             return (words[:0], words[:0], np.empty(0, np.int64), np.empty(0, np.int64))
@@ -61,7 +62,9 @@ class Hasher:
         first = np.arange(len(words) - width + 1)
         anchors = self.stretches(words, first, first + width)
         least = np.lib.stride_tricks.sliding_window_view(anchors, window - width + 1).argmin(axis=1) + np.arange(n)
-        start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        new, place = np.concatenate([[True], least[1:] != least[:-1]]), np.arange(n)
+        new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % MARKED == 0
+        start = np.flatnonzero(new)
         count = np.diff(np.append(start, n))
         return anchors[least[start]], self.stretches(words, start, start + count + window - 1), start, count
 

@@ -126,14 +126,14 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(warc.mark_revisits(df.limit(0)), str(tmp_path))).count() == 0
 
 
-@pytest.mark.parametrize("largest", [500, 1])
-def test_repeated_windows_go_and_nothing_else(docs, texts, none, monkeypatch, largest):
+@pytest.mark.parametrize(("largest", "size"), [(500, 35), (1, 35), (500, 150), (1, 150), (500, 3)])
+def test_repeated_windows_go_and_nothing_else(docs, texts, none, monkeypatch, largest, size):
     monkeypatch.setattr(passages, "LARGEST_SHARD", largest)
-    windows = Counter(tuple(w[i : i + 35]) for w in map(words, texts) for i in range(len(w) - 34))
-    got = {r["doc_id"]: r for r in passages.remove_repeats(docs).collect()}
+    windows = Counter(tuple(w[i : i + size]) for w in map(words, texts) for i in range(len(w) - size + 1))
+    got = {r["doc_id"]: r for r in passages.remove_repeats(docs, size).collect()}
     for n, text in enumerate(texts):
         w = words(text)
-        gone = {i + k for i in range(len(w) - 34) if windows[tuple(w[i : i + 35])] > 1 for k in range(35)}
+        gone = {i + k for i in range(len(w) - size + 1) if windows[tuple(w[i : i + size])] > 1 for k in range(size)}
         r = got[n * 3 + (1 << 60)]
         assert (r["n_words"], r["n_removed"]) == (len(w), len(gone))
         assert r["text"] == b" ".join(x for i, x in enumerate(w) if i not in gone).decode()
