@@ -19,6 +19,12 @@ from quayside.sources.extracts import extract_path, read_named_extract, stream_e
 from quayside.sources.schemas import ORDER_DELIVERIES, RAW_ORDERS
 from quayside.streaming import jobs as streams
 
+LAST_DAY = "2026-06-30"  # as-of day of generated tables where the extracts have no dates
+WAREHOUSE_TABLES = (
+    "raw_customers", "raw_orders", "stg_customers", "stg_orders",
+    "dim_customers", "fct_orders", "rpt_customer_revenue", "rpt_daily_revenue",
+)
+
 # ------------------------------------------------------------------ inputs
 
 
@@ -91,14 +97,15 @@ def _refresh(wh: Warehouse, spark, folder) -> DataFrame:
         return failed.summary
 
 
-def _stream_name(kind: str) -> str:
-    return f"{kind}-{new_version()}"
+def _stream_name(kind: str, name: str | None) -> str:
+    """The name under which a stream keeps its progress: a given one, which it resumes, or a new one."""
+    return name or f"{kind}-{new_version()}"
 
 
 def _as_of(spark, folder) -> str:
     """The as-of day for generated tables: the latest order day of the raw extract."""
     latest = _orders(spark, folder).agg(F.max("order_date")).first()[0]
-    return latest or "2026-06-30"
+    return latest or LAST_DAY
 
 
 # ------------------------------------------------------------------ load and build
@@ -402,9 +409,15 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark)
     _refresh(wh, spark, folder)
     frames = jobs.warehouse_frames(wh)
-    names = ["raw_customers", "raw_orders", "stg_customers", "stg_orders", "dim_customers",
-             "fct_orders", "rpt_customer_revenue", "rpt_daily_revenue"]
-    return reports.table_row_counts({n: frames[n] for n in names})
+    return reports.table_row_counts({n: frames[n] for n in WAREHOUSE_TABLES})
+
+
+def profile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse, then describe every column of its tables and views."""
+    wh = _warehouse(spark)
+    _refresh(wh, spark, folder)
+    frames = jobs.warehouse_frames(wh)
+    return profiling.profile_columns({n: frames[n] for n in WAREHOUSE_TABLES})
 
 
 def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,10 +461,14 @@ def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.missed_rows(_deliveries(spark, folder), _fct(spark, folder))
 
 
-def replay_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact, then apply delivery batches in order with a moving date mark."""
+def replay_deliveries(spark: SparkSession, folder: str, resume: bool = False) -> DataFrame:
+    """Build the fact, then apply delivery batches in order with a moving date mark.
+
+    With resume, a stored fact is kept and the replay goes on at the first batch not applied.
+    """
     wh = _warehouse(spark)
-    _build_fact(wh, spark, folder)
+    if not (resume and wh.exists(*jobs.FCT_ORDERS)):
+        _build_fact(wh, spark, folder)
     return jobs.replay_deliveries(wh, _deliveries(spark, folder))
 
 
@@ -520,6 +537,11 @@ def revenue_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
     return history.revenue_by_country_at_order(wh.read(*jobs.FCT_ORDERS), wh.read(*jobs.CUSTOMER_HISTORY))
 
 
+def reconcile_landed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch, order records that landed but were not loaded, and the reverse."""
+    return profiling.reconcile_deliveries(read_named_extract(spark, folder, "delivery_arrivals"), _deliveries(spark, folder))
+
+
 def delivery_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery batch, how many records arrived only after records of a later batch."""
     return history.late_arrivals(read_named_extract(spark, folder, "delivery_arrivals"))
@@ -558,25 +580,44 @@ def rebuild_daily_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ synthetic tables
 
 
-def _generated(spark, folder, seed: int = 42):
-    n_customers = _customers(spark, folder).count()
-    n_orders = _orders(spark, folder).count()
-    as_of = _as_of(spark, folder)
-    customers = synthetic.generate_customers(spark, n_customers, seed, as_of=as_of)
-    orders = synthetic.generate_orders(spark, n_orders, n_customers, seed, as_of=as_of)
-    return customers, orders
+def generate_customers(
+    spark: SparkSession, folder: str, customers: int | None = None, seed: int = 42, as_of: str | None = None
+) -> DataFrame:
+    """Generated customers, which replace raw_customers.
 
+    By default there are as many as that table has rows, signed up until its latest signup day.
+    """
+    if customers is None or as_of is None:
+        found = _customers(spark, folder).agg(F.count(F.lit(1)), F.max("signup_date")).first()
+        customers, as_of = found[0] if customers is None else customers, as_of or str(found[1] or LAST_DAY)
+    generated = synthetic.generate_customers(spark, customers, seed, as_of=as_of)
+    return _warehouse(spark).write_table(generated, *jobs.RAW_CUSTOMERS_TABLE, note="generate")
 
-def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """As many generated customers as raw_customers has rows; they replace raw_customers."""
-    customers, _ = _generated(spark, folder)
-    return _warehouse(spark).write_table(customers, *jobs.RAW_CUSTOMERS_TABLE, note="generate")
 
+def generate_orders(
+    spark: SparkSession, folder: str, orders: int | None = None, customers: int | None = None, seed: int = 42, as_of: str | None = None
+) -> DataFrame:
+    """Generated orders, which replace raw_orders.
 
-def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """As many generated orders as raw_orders has rows; they replace raw_orders."""
-    _, orders = _generated(spark, folder)
-    return _warehouse(spark).write_table(orders, *jobs.RAW_ORDERS_TABLE, note="generate")
+    By default there are as many as that table has rows, up to its latest order day, and a tenth
+    as many customers.
+    """
+    if orders is None or as_of is None:
+        found = _orders(spark, folder).agg(F.count(F.lit(1)), F.max("order_date")).first()
+        orders, as_of = found[0] if orders is None else orders, as_of or found[1] or LAST_DAY
+    generated = synthetic.generate_orders(spark, orders, customers or orders // 10 + 1, seed, as_of=as_of)
+    return _warehouse(spark).write_table(generated, *jobs.RAW_ORDERS_TABLE, note="generate")
+
+
+def _generated(spark, folder, customers: int | None, orders: int | None, seed: int, as_of: str | None):
+    """Customers and orders that fit together; sizes and day default to those of the extracts."""
+    customers = _customers(spark, folder).count() if customers is None else customers
+    orders = _orders(spark, folder).count() if orders is None else orders
+    as_of = as_of or _as_of(spark, folder)
+    return (
+        synthetic.generate_customers(spark, customers, seed, as_of=as_of),
+        synthetic.generate_orders(spark, orders, customers, seed, as_of=as_of),
+    )
 
 
 def inject_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,17 +625,27 @@ def inject_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return synthetic.inject_orphans(_orders(spark, folder), 0.01, 42)
 
 
-def run_demo_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate tables the size of the extracts, load them, build and check the warehouse."""
-    customers, orders = _generated(spark, folder)
-    return jobs.refresh_warehouse(_warehouse(spark), customers, orders, raise_on_failure=True)
+def run_demo_flow(
+    spark: SparkSession, folder: str, customers: int | None = None, orders: int | None = None, seed: int = 42, as_of: str | None = None
+) -> DataFrame:
+    """Generate both raw tables, by default the size of the extracts; load them, build and check the warehouse."""
+    generated = _generated(spark, folder, customers, orders, seed, as_of)
+    return jobs.refresh_warehouse(_warehouse(spark), *generated, raise_on_failure=True)
 
 
-def orphan_check_demo(spark: SparkSession, folder: str, fraction: float = 0.02) -> DataFrame:
+def orphan_check_demo(
+    spark: SparkSession,
+    folder: str,
+    fraction: float = 0.02,
+    customers: int | None = None,
+    orders: int | None = None,
+    seed: int = 42,
+    as_of: str | None = None,
+) -> DataFrame:
     """Generate, break 2 % of order-customer links on purpose, load, and list the orphans."""
-    customers, orders = _generated(spark, folder)
+    customers, orders = _generated(spark, folder, customers, orders, seed, as_of)
     wh = _warehouse(spark)
-    jobs.load_raw_tables(wh, customers, synthetic.inject_orphans(orders, fraction, 42))
+    jobs.load_raw_tables(wh, customers, synthetic.inject_orphans(orders, fraction, seed))
     return quality.check_relationships(
         wh.read(*jobs.RAW_ORDERS_TABLE), "customer_id", wh.read(*jobs.RAW_CUSTOMERS_TABLE), "customer_id"
     )
@@ -603,42 +654,50 @@ def orphan_check_demo(spark: SparkSession, folder: str, fraction: float = 0.02)
 # ------------------------------------------------------------------ streams
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Daily revenue report kept current while raw orders stream in."""
     stream = stream_extract(spark, extract_path(folder, "raw_orders"), RAW_ORDERS)
-    return streams.stream_daily_revenue(_warehouse(spark), stream, _stream_name("daily-revenue"))
+    return streams.stream_daily_revenue(_warehouse(spark), stream, _stream_name("daily-revenue", name))
 
 
-def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_check_counts(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Failure counts of the five raw-order checks kept current while orders stream in."""
     stream = stream_extract(spark, extract_path(folder, "raw_orders"), RAW_ORDERS)
     return streams.stream_check_counts(
-        _warehouse(spark), stream, _customers(spark, folder), _stream_name("check-counts")
+        _warehouse(spark), stream, _customers(spark, folder), _stream_name("check-counts", name)
     )
 
 
-def stream_quarantine_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_deliveries(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Deliveries validated as they stream in; returns the quarantined rows with reasons."""
     stream = stream_extract(spark, extract_path(folder, "order_deliveries"), ORDER_DELIVERIES)
     _, bad = streams.stream_quarantine_deliveries(
-        _warehouse(spark), stream, _customers(spark, folder), _stream_name("quarantine")
+        _warehouse(spark), stream, _customers(spark, folder), _stream_name("quarantine", name)
     )
     return bad
 
 
-def stream_upsert_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact kept current from streamed deliveries by order key, latest extraction winning."""
+def stream_upsert_fct_orders(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Fact kept current from streamed deliveries by order key, latest extraction winning.
+
+    A stream with a name keeps the stored fact, if there is one, and goes on where it stopped.
+    """
     wh = _warehouse(spark)
-    _build_fact(wh, spark, folder)
+    if not (name and wh.exists(*jobs.FCT_ORDERS)):
+        _build_fact(wh, spark, folder)
     stream = stream_extract(spark, extract_path(folder, "order_deliveries"), ORDER_DELIVERIES)
-    return streams.stream_upsert_fct_orders(wh, stream, _stream_name("upsert"))
+    return streams.stream_upsert_fct_orders(wh, stream, _stream_name("upsert", name))
 
 
-def stream_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer revenue report rebuilt over the fact kept current from streamed deliveries."""
+def stream_customer_revenue(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Customer revenue report rebuilt over the fact kept current from streamed deliveries.
+
+    A stream with a name keeps the stored tables, if there are any, and goes on where it stopped.
+    """
     wh = _warehouse(spark)
-    wh.write_tables(
-        {jobs.DIM_CUSTOMERS: _dim(spark, folder), jobs.FCT_ORDERS: _fct(spark, folder)}, note="build"
-    )
+    if not (name and wh.exists(*jobs.DIM_CUSTOMERS) and wh.exists(*jobs.FCT_ORDERS)):
+        wh.write_tables(
+            {jobs.DIM_CUSTOMERS: _dim(spark, folder), jobs.FCT_ORDERS: _fct(spark, folder)}, note="build"
+        )
     stream = stream_extract(spark, extract_path(folder, "order_deliveries"), ORDER_DELIVERIES)
-    return streams.stream_customer_revenue(wh, stream, _stream_name("customer-revenue"))
+    return streams.stream_customer_revenue(wh, stream, _stream_name("customer-revenue", name))

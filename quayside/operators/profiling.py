@@ -1,11 +1,15 @@
-"""Profiles of the delivery stream: what each batch brings and how restated orders change.
+"""Profiles of the delivery stream and of the warehouse's columns.
 
-Both are aggregations over the deliveries with one skew-safe key lookup into the fact, so
-they cost one pass over the deliveries plus the fact's key column.
+What each batch brings and how restated orders change are aggregations over the deliveries with
+one skew-safe key lookup into the fact, so they cost one pass over the deliveries plus the fact's
+key column. Columns are described by two aggregations each: first per value, then per column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +60,80 @@ def status_transitions(deliveries: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_deliveries(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per batch_id, rows of both tables and the copies of records that one has more of.
+
+    Records are equal if order_id, batch_id and extracted_at are, NULL equal to NULL. n_missing
+    counts copies that landed and were not loaded, n_surplus those loaded without having landed.
+    """
+    keys = ["order_id", "batch_id", "extracted_at"]
+    both = landed.select(*keys, F.lit(1).alias("in"), F.lit(0).alias("out"))
+    both = both.unionByName(loaded.select(*keys, F.lit(0).alias("in"), F.lit(1).alias("out")))
+    records = both.groupBy(*keys).agg(F.sum("in").alias("landed"), F.sum("out").alias("loaded"))
+    more = F.col("landed") - F.col("loaded")
+    return records.groupBy("batch_id").agg(
+        F.sum("landed").alias("n_landed"),
+        F.sum("loaded").alias("n_loaded"),
+        F.sum(F.greatest(more, F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("n_surplus"),
+    )
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the named tables: type, rows, NULLs, distinct values and range.
+
+    Text and dates have their range as text, numbers as numbers. Distinct values of double columns
+    are not counted. Values are counted once each before columns are summed up, so a common value
+    and a column with many values are both spread over tasks.
+    """
+    return reduce(DataFrame.unionByName, (_profile(name, df) for name, df in tables.items()))
+
+
+def _profile(name: str, df: DataFrame) -> DataFrame:
+    columns = [(i, c, t) for i, (c, t) in enumerate(df.dtypes, 1)]
+    cells = F.array(
+        *(
+            F.struct(
+                F.lit(i).alias("position"),
+                (F.lit(None) if t == "double" else F.col(c)).cast("string").alias("text"),
+                (F.col(c) if t in ("double", "bigint") else F.lit(None)).cast("double").alias("number"),
+                F.col(c).isNull().cast("int").alias("empty"),
+            )
+            for i, c, t in columns
+        )
+    )
+    values = df.select(F.inline(cells)).groupBy("position", "text").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("empty").alias("empty"), F.min("number").alias("low"), F.max("number").alias("high")
+    )
+    found = values.groupBy("position").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("empty").alias("n_nulls"),
+        F.count("text").alias("n_distinct"),
+        F.min("text").alias("smallest"),
+        F.max("text").alias("largest"),
+        F.min("low").alias("smallest_number"),
+        F.max("high").alias("largest_number"),
+    )
+    # Columns of an empty table are listed too.
+    listed = df.sparkSession.range(1).select(
+        F.inline(F.array(*(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type")) for i, c, t in columns)))
+    )
+    text = F.col("data_type").isin("string", "date")
+    return listed.join(found, "position", "left").select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        F.col("position").cast("bigint").alias("position"),
+        "data_type",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_nulls", F.lit(0)).alias("n_nulls"),
+        F.when(F.col("data_type") != "double", F.coalesce("n_distinct", F.lit(0))).alias("n_distinct"),
+        F.when(text, F.col("smallest")).alias("smallest"),
+        F.when(text, F.col("largest")).alias("largest"),
+        "smallest_number",
+        "largest_number",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DELIVERY_BATCH_PROFILE_SQL = MODELS_SQL + """, mark AS (SELECT max(order_date) AS m FROM fct_orders),
