@@ -239,6 +239,10 @@ class Encoder(RunEncoder):
         self.marks = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self.words = KnownIds()
 
+    def forget(self) -> None:
+        """Frees the memory of known ids, for other work that this Python process does later."""
+        self.known, self.words = KnownIds(), KnownIds()
+
     def _learn(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if self.words.bytes > self.remembered:
             self.words = KnownIds()

@@ -107,6 +107,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: in
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
                 yield [doc_id], [np.append(ids, end).tobytes()]
+        encoder.forget()
 
     return _pack(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), encoded, capacity)
 
