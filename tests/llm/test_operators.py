@@ -261,7 +261,7 @@ def test_fingerprints_follow_words_not_their_form(spark):
     F = spots.F
     rows = [("The cat sat on the mat.",), ("the CAT,  sat on the mat",), ("Dogs ran to the wide river",), (None,), ("",)]
     sets = spark.createDataFrame(rows, "t string").select(spots.signatures(F.col("t")).alias("s"))
-    prints = [r[0] for r in sets.select(spots.fingerprint(spots.smallest(F.col("s")))).collect()]
+    prints = [r[0] for r in sets.select(spots.fingerprint(F.col("s"))).collect()]
     assert prints[0] == prints[1] != prints[2] and prints[3] == prints[4]
 
 
@@ -282,13 +282,21 @@ def test_fingerprints_follow_edits(spark, docs, texts, none):
         own, changed, other = signatures["text", i], signatures["edited", i], signatures["text", order[(len(texts) - i) % len(texts)]]
         assert (r["n_chars"], r["edited_sha256"]) == (len(texts[i] or ""), hashlib.sha256(edited[i].encode()).hexdigest())
         prints = [[int(p[k : k + 16], 16) for k in range(0, len(p), 16)] for p in (r["fingerprint"], r["edited_fingerprint"])]
-        assert prints == [[s % (1 << 64) for s in sorted(x)[: spots.KEPT]] for x in (own, changed)]
-        assert abs(r["near_edited"] - like(own, changed)) < 0.15 and abs(r["near_next"] - like(own, other)) < 0.15
-        if max(len(own), len(changed), len(other)) <= spots.KEPT // 2:
-            assert (r["near_edited"], r["near_next"]) == (like(own, changed), like(own, other))
+        assert prints == [[s % (1 << 64) for s in sorted(x)] for x in (own, changed)]
+        assert (r["near_edited"], r["near_next"]) == (like(own, changed), like(own, other))
     assert spots.compare_with_edits(none).count() == 0
 
 
+def test_long_texts_are_compared_by_all_signatures(spark):
+    """Texts made up for the test: one has a quarter of the other's 400 signatures."""
+    words = [f"the {a}{b}" for a in "bcdfghjklmnpqrstvwxz" for b in "bcdfghjklmnpqrstvwxz"]
+    df = spark.createDataFrame([(2, " ".join(words)), (1, " ".join(words[:100]))], "doc_id long, text string")
+    long, short = (r["spots"] for r in df.select(spots.signatures(spots.F.col("text")).alias("spots")).collect())
+    got = spots.compare_with_edits(df).where("doc_id = 2").first()
+    assert len(got["fingerprint"]) == 16 * len(long) > 16 * 300
+    assert got["near_next"] == len({*long} & {*short}) / len({*long} | {*short})
+
+
 def test_similar_signature_sets_are_paired(spark):
     r = random.Random(6)
     long = [" ".join(r.choice(["the", "of"]) + " " + "".join(r.choices("xyzuvw", k=5)) for _ in range(60)) for _ in range(12)]
