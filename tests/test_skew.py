@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quayside.operators import skew
-from quayside.operators.skew import attach_by_key, hot_keys, key_counts, with_key_match, with_rare_key_flag
+from quayside.operators.skew import attach_by_key, held_keys, hot_keys, key_counts, with_key_match, with_rare_key_flag
 from tests.helpers import canon, spark_rows
 
 
@@ -80,3 +80,12 @@ def test_checks_with_a_third_of_rows_copied_and_a_third_null(spark):
     assert counted[("customer_id_null",)] == 300
     assert counted[("customer_id_orphan",)] == len(want)
     assert counted[()] == 300 - len(want)
+
+
+def test_held_keys_keep_only_the_wanted_keys_in_memory(spark):
+    table = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",)], "k string")
+    wanted = spark.createDataFrame([("a",), ("c",), ("z",), (None,)], "k string")
+    held = held_keys(table, wanted, "k")
+    assert sorted(r["k"] for r in held.collect()) == ["a", "c"]
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "LeftSemi, BuildRight" in plan
