@@ -141,6 +141,26 @@ def test_replay_matches_brute_force_and_resumes(spark, warehouse):
     assert canon(spark_rows(again)) == expected
 
 
+def test_replay_stores_rows_that_no_batch_replaces_once(spark, warehouse):
+    target = spark.createDataFrame(TARGET, ORDERS)
+    deliveries = _batches(spark)
+    warehouse.write_table(target, *jobs.FCT_ORDERS, note="build")
+    jobs.replay_deliveries(warehouse, deliveries)
+    versions = [r for r in warehouse.history(*jobs.FCT_ORDERS).collect() if r["note"] != "build"]
+    assert len({r["shared"] for r in versions}) == 1
+    settled = canon(spark_rows(spark.read.parquet(versions[0]["shared"])))
+    touched = {r["order_id"] for r in deliveries.collect()} - {None}
+    assert settled and all(r in settled for r in canon(TARGET) if r[0] not in touched)
+    for i, r in enumerate(versions, 1):  # every version is complete
+        whole = canon(_brute_force_replay(TARGET, [tuple(d) for d in deliveries.where(f"batch_id <= {i}").collect()]))
+        assert canon(spark_rows(spark.read.parquet(r["path"], r["shared"]))) == whole
+        assert not any(row in settled for row in canon(spark_rows(spark.read.parquet(r["path"]))))
+    # The catalog shows both folders, and a later version in one folder takes their place.
+    assert canon(spark_rows(spark.table("analytics.fct_orders"))) == whole
+    warehouse.write_table(target, *jobs.FCT_ORDERS, note="build")
+    assert canon(spark_rows(spark.table("analytics.fct_orders"))) == canon(TARGET)
+
+
 def test_incremental_job_is_idempotent_and_versioned(spark, warehouse):
     warehouse.write_table(spark.createDataFrame(TARGET, ORDERS), *jobs.FCT_ORDERS, note="build")
     source = spark.createDataFrame(SOURCE, ORDERS)
