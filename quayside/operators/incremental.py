@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_date
 from quayside.operators.marts import MODELS_SQL
-from quayside.operators.skew import with_key_match
+from quayside.operators.skew import held_keys, with_key_match, with_rare_key_flag
 from quayside.operators.staging import stg_orders
 from quayside.sources.schemas import ORDER_COLUMNS
 
@@ -74,11 +74,17 @@ def without_keys(target: DataFrame, batch: DataFrame, key: str = "order_id") ->
 
 
 def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days: int = 0) -> DataFrame:
-    """The fact after one date-based incremental load of a typed extract."""
+    """The fact after one date-based incremental load of a typed extract.
+
+    Orders dated after the mark are mostly new. So the keys that they replace are found first,
+    and while these are few, no row of the fact is shuffled.
+    """
     taken = incremental_slice(extract, fact, lookback_days)
     if fact is None:
         return taken
-    return replace_by_key(fact, taken, "order_id")
+    replaced = held_keys(fact, taken.select("order_id").distinct(), "order_id")
+    kept = with_rare_key_flag(fact, "order_id", replaced, "__replaced").where("NOT __replaced")
+    return kept.select(*fact.columns).unionByName(taken.select(*fact.columns))
 
 
 def missed_rows(deliveries: DataFrame, fact: DataFrame | None) -> DataFrame:

@@ -161,6 +161,17 @@ def test_replay_stores_rows_that_no_batch_replaces_once(spark, warehouse):
     assert canon(spark_rows(spark.table("analytics.fct_orders"))) == canon(TARGET)
 
 
+def test_incremental_load_does_not_shuffle_the_fact(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = incremental.apply_incremental(spark.createDataFrame(TARGET, ORDERS), spark.createDataFrame(SOURCE, ORDERS))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_incremental_job_is_idempotent_and_versioned(spark, warehouse):
     warehouse.write_table(spark.createDataFrame(TARGET, ORDERS), *jobs.FCT_ORDERS, note="build")
     source = spark.createDataFrame(SOURCE, ORDERS)
