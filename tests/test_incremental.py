@@ -179,3 +179,8 @@ def test_incremental_job_is_idempotent_and_versioned(spark, warehouse):
     second = canon(spark_rows(jobs.incremental_fct_orders(warehouse, source)))
     assert first == second
     assert warehouse.history(*jobs.FCT_ORDERS).count() == 3
+
+
+def test_missed_rows_keep_only_delivered_keys_in_memory(spark):
+    rows = incremental.missed_rows(_batches(spark), spark.createDataFrame(TARGET, ORDERS))
+    assert "LeftSemi, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
