@@ -2,7 +2,7 @@
 
 What each batch brings and how restated orders change are aggregations over the deliveries with
 one skew-safe key lookup into the fact, so they cost one pass over the deliveries plus the fact's
-key column. Columns are described by two aggregations each: first per value, then per column.
+key column. Columns are described by one pass over their table and one over their distinct values.
 """
 
 from __future__ import annotations
@@ -83,52 +83,47 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of the named tables: type, rows, NULLs, distinct values and range.
 
     Text and dates have their range as text, numbers as numbers. Distinct values of double columns
-    are not counted. Values are counted once each before columns are summed up, so a common value
-    and a column with many values are both spread over tasks.
+    are not counted. Only the distinct values are shuffled, so a common value and a column with many
+    values are both spread over tasks; all else comes from one pass without a shuffle.
     """
     return reduce(DataFrame.unionByName, (_profile(name, df) for name, df in tables.items()))
 
 
 def _profile(name: str, df: DataFrame) -> DataFrame:
     columns = [(i, c, t) for i, (c, t) in enumerate(df.dtypes, 1)]
-    cells = F.array(
-        *(
+    ranges, sizes = [], [F.count(F.lit(1)).alias("n_rows")]
+    for i, c, t in columns:
+        kind = "string" if t in ("string", "date") else "double"
+        value = (F.col(c) if t in ("string", "date", "double", "bigint") else F.lit(None)).cast(kind)
+        sizes += [F.count(c).alias(f"n{i}"), F.min(value).alias(f"low{i}"), F.max(value).alias(f"high{i}")]
+        shown = [F.col(f"{end}{i}") if kind == k else F.lit(None).cast(k) for k in ("string", "double") for end in ("low", "high")]
+        names = ("smallest", "largest", "smallest_number", "largest_number")
+        ranges.append(
             F.struct(
                 F.lit(i).alias("position"),
-                (F.lit(None) if t == "double" else F.col(c)).cast("string").alias("text"),
-                (F.col(c) if t in ("double", "bigint") else F.lit(None)).cast("double").alias("number"),
-                F.col(c).isNull().cast("int").alias("empty"),
+                F.lit(c).alias("column_name"),
+                F.lit(t).alias("data_type"),
+                (F.col("n_rows") - F.col(f"n{i}")).alias("n_nulls"),
+                *[v.alias(name) for v, name in zip(shown, names)],
             )
-            for i, c, t in columns
         )
-    )
-    values = df.select(F.inline(cells)).groupBy("position", "text").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("empty").alias("empty"), F.min("number").alias("low"), F.max("number").alias("high")
-    )
-    found = values.groupBy("position").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum("empty").alias("n_nulls"),
-        F.count("text").alias("n_distinct"),
-        F.min("text").alias("smallest"),
-        F.max("text").alias("largest"),
-        F.min("low").alias("smallest_number"),
-        F.max("high").alias("largest_number"),
-    )
-    # Columns of an empty table are listed too.
-    listed = df.sparkSession.range(1).select(
-        F.inline(F.array(*(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type")) for i, c, t in columns)))
-    )
-    text = F.col("data_type").isin("string", "date")
-    return listed.join(found, "position", "left").select(
+    found = df.agg(*sizes).select("n_rows", F.inline(F.array(*ranges)))
+    cells = [
+        F.struct(F.lit(i).alias("position"), (F.lit(None) if t == "double" else F.col(c)).cast("string").alias("text"))
+        for i, c, t in columns
+    ]
+    values = df.select(F.inline(F.array(*cells))).where("text IS NOT NULL").distinct()
+    distinct = values.groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return found.join(distinct, "position", "left").select(
         F.lit(name).alias("table_name"),
         "column_name",
         F.col("position").cast("bigint").alias("position"),
         "data_type",
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_nulls", F.lit(0)).alias("n_nulls"),
+        "n_rows",
+        "n_nulls",
         F.when(F.col("data_type") != "double", F.coalesce("n_distinct", F.lit(0))).alias("n_distinct"),
-        F.when(text, F.col("smallest")).alias("smallest"),
-        F.when(text, F.col("largest")).alias("largest"),
+        "smallest",
+        "largest",
         "smallest_number",
         "largest_number",
     )

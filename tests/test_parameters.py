@@ -95,3 +95,13 @@ def test_columns_are_described(spark, folder, own_warehouse):
             assert tuple(got[table, column]) == want
     empty = profiling.profile_columns({"none": frames["fct_orders"].limit(0)})
     assert {tuple(r)[4:7] for r in empty.where("data_type <> 'double'").collect()} == {(0, 0, 0)}
+
+
+def test_profile_shuffles_distinct_values_only(spark):
+    df = spark.createDataFrame([("a", 1.5), ("a", None), (None, 2.0)], "k string, v double")
+    profile = profiling.profile_columns({"t": df})
+    got = {r["column_name"]: (r["n_nulls"], r["n_distinct"], r["smallest"], r["largest_number"]) for r in profile.collect()}
+    assert got == {"k": (1, 1, "a", None), "v": (1, None, None, 2.0)}
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    by_value = [line for line in plan.splitlines() if "Aggregate(keys=[position" in line]
+    assert by_value and not any("min(" in line or "sum(" in line for line in by_value)
