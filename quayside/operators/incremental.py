@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_date
 from quayside.operators.marts import MODELS_SQL
-from quayside.operators.skew import held_keys, with_key_match, with_rare_key_flag
+from quayside.operators.skew import held_keys, split_by_possible_key, with_key_match, with_rare_key_flag
 from quayside.operators.staging import stg_orders
 from quayside.sources.schemas import ORDER_COLUMNS
 
@@ -60,17 +60,11 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str = "order_id") -
 def without_keys(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
     """The target without the rows of the batch's keys; those with a NULL key stay.
 
-    The target is scanned once: a NULL-key row joins on a placeholder made from its map
-    partition index, so such rows spread over the reducers instead of meeting on the partition a
-    NULL key hashes to, and the join condition keeps a placeholder from ever matching a batch
-    key. Batch keys stay repeated, which an anti join doesn't mind and which lets adaptive
-    execution split a key with many target rows.
+    Only target rows whose key may be in the batch are shuffled. Batch keys stay repeated, which an
+    anti join doesn't mind and which lets adaptive execution split a key with many target rows.
     """
-    batch_keys = batch.select(F.col(key).alias("__batch_key")).where(F.col("__batch_key").isNotNull())
-    placeholder = F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"))
-    keyed = target.withColumn("__join_key", F.coalesce(F.col(key), placeholder))
-    condition = (F.col("__join_key") == F.col("__batch_key")) & F.col(key).isNotNull()
-    return keyed.join(batch_keys, condition, "left_anti").select(*target.columns)
+    possible, others = split_by_possible_key(target, key, batch)
+    return others.unionByName(possible.join(batch.select(key), key, "left_anti").select(*target.columns))
 
 
 def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days: int = 0) -> DataFrame:

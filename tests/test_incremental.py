@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import incremental
+from quayside.operators import incremental, skew
 from quayside.plans import jobs
 from quayside.sources.schemas import ORDER_DELIVERIES, ORDERS
 from tests.helpers import canon, spark_rows
@@ -184,3 +184,12 @@ def test_incremental_job_is_idempotent_and_versioned(spark, warehouse):
 def test_missed_rows_keep_only_delivered_keys_in_memory(spark):
     rows = incremental.missed_rows(_batches(spark), spark.createDataFrame(TARGET, ORDERS))
     assert "LeftSemi, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_by_key_shuffles_only_rows_that_may_be_replaced(spark):
+    target = spark.range(20_000).selectExpr("concat('O', id) AS order_id", "id AS v")
+    batch = spark.createDataFrame([("O7", -1), ("N1", -2)], "order_id string, v long")
+    possible, _ = skew.split_by_possible_key(target, "order_id", batch)
+    assert possible.count() < 10
+    merged = incremental.replace_by_key(target, batch)
+    assert merged.count() == 20_001 and merged.where("order_id = 'O7'").first()["v"] == -1

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quayside.operators import skew
-from quayside.operators.skew import attach_by_key, held_keys, hot_keys, key_counts, with_key_match, with_rare_key_flag
+from quayside.operators.skew import (
+    attach_by_key,
+    held_keys,
+    hot_keys,
+    key_counts,
+    split_by_possible_key,
+    with_key_match,
+    with_rare_key_flag,
+)
 from tests.helpers import canon, spark_rows
 
 
@@ -89,3 +97,18 @@ def test_held_keys_keep_only_the_wanted_keys_in_memory(spark):
     assert sorted(r["k"] for r in held.collect()) == ["a", "c"]
     plan = held._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_rows_of_other_keys_are_set_apart_without_a_shuffle(spark, monkeypatch):
+    rows = _rows(spark)
+    keys = spark.createDataFrame([("hot",), ("hot",), ("k3",), ("absent",), (None,)], "key string")
+    possible, others = split_by_possible_key(rows, "key", keys)
+    assert canon(spark_rows(possible)) == canon([tuple(r) for r in rows.collect() if r["key"] in ("hot", "k3")])
+    assert canon(spark_rows(possible.unionByName(others))) == canon(spark_rows(rows))
+    # Only the keys are dealt by hash, to join their bits.
+    assert others._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    # With one slot most keys share a bit with another: none of the wanted may get lost.
+    monkeypatch.setattr(skew, "KEY_SLOTS", 1)
+    possible, others = split_by_possible_key(rows, "key", keys)
+    assert possible.where("key IN ('hot', 'k3')").count() == rows.where("key IN ('hot', 'k3')").count()
+    assert canon(spark_rows(possible.unionByName(others))) == canon(spark_rows(rows))
