@@ -92,7 +92,8 @@ def missed_rows(deliveries: DataFrame, fact: DataFrame | None) -> DataFrame:
     skipped = typed.where(mark.isNotNull() & ~F.coalesce(F.col("order_date") > mark, F.lit(False)))
     if fact is None:
         return skipped.withColumn("reason", F.lit(None).cast("string"))
-    flagged = with_key_match(skipped, "order_id", fact.select("order_id"), "__in_fact")
+    possible, _ = split_by_possible_key(fact.select("order_id"), "order_id", deliveries)
+    flagged = with_key_match(skipped, "order_id", possible, "__in_fact")
     reason = (
         F.when(F.col("order_date").isNull(), F.lit("no_date"))
         .when(F.coalesce(F.col("__in_fact"), F.lit(False)), F.lit("changed_existing"))

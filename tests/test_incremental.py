@@ -193,3 +193,9 @@ def test_merge_by_key_shuffles_only_rows_that_may_be_replaced(spark):
     assert possible.count() < 10
     merged = incremental.replace_by_key(target, batch)
     assert merged.count() == 20_001 and merged.where("order_id = 'O7'").first()["v"] == -1
+
+
+def test_missed_rows_look_only_for_possible_keys(spark):
+    deliveries = spark.range(1).selectExpr("'O1' AS order_id", "'2020-01-01' AS order_date")
+    plan = incremental.missed_rows(deliveries, spark.createDataFrame(TARGET, ORDERS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "__bits" in plan
