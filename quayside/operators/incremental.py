@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_date
 from quayside.operators.marts import MODELS_SQL
-from quayside.operators.skew import held_keys, split_by_possible_key, with_key_match, with_rare_key_flag
+from quayside.operators.skew import are_few, held_keys, split_by_possible_key, with_key_match
 from quayside.operators.staging import stg_orders
 from quayside.sources.schemas import ORDER_COLUMNS
 
@@ -71,13 +71,16 @@ def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days:
     """The fact after one date-based incremental load of a typed extract.
 
     Orders dated after the mark are mostly new. So the keys that they replace are found first,
-    and while these are few, no row of the fact is shuffled.
+    among those that may be theirs; while these are few, no row of the fact is shuffled.
     """
     taken = incremental_slice(extract, fact, lookback_days)
     if fact is None:
         return taken
-    replaced = held_keys(fact, taken.select("order_id").distinct(), "order_id")
-    kept = with_rare_key_flag(fact, "order_id", replaced, "__replaced").where("NOT __replaced")
+    possible, _ = split_by_possible_key(fact.select("order_id"), "order_id", taken)
+    replaced = held_keys(possible, taken.select("order_id").distinct(), "order_id")
+    if not are_few(replaced, "order_id"):
+        return replace_by_key(fact, taken)
+    kept = fact.join(F.broadcast(replaced), "order_id", "left_anti")
     return kept.select(*fact.columns).unionByName(taken.select(*fact.columns))
 
 

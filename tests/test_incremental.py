@@ -186,6 +186,13 @@ def test_missed_rows_keep_only_delivered_keys_in_memory(spark):
     assert "LeftSemi, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_incremental_load_with_many_replaced_keys(spark, monkeypatch):
+    target, source = spark.createDataFrame(TARGET, ORDERS), spark.createDataFrame(SOURCE, ORDERS)
+    want = canon(spark_rows(incremental.apply_incremental(target, source)))
+    monkeypatch.setattr(skew, "RARE_KEY_BYTES", 0)
+    assert canon(spark_rows(incremental.apply_incremental(target, source))) == want
+
+
 def test_merge_by_key_shuffles_only_rows_that_may_be_replaced(spark):
     target = spark.range(20_000).selectExpr("concat('O', id) AS order_id", "id AS v")
     batch = spark.createDataFrame([("O7", -1), ("N1", -2)], "order_id string, v long")
