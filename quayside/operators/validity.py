@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.quality import ACCEPTED_STATUSES, check_unique, named_reasons, orphan_counts
-from quayside.operators.skew import with_rare_key_flag
+from quayside.operators.skew import computed_once, with_rare_key_flag
 
 REPEATED, CONFLICT = "__repeated", "__conflict"
 
@@ -20,11 +20,11 @@ def with_key_faults(rows: DataFrame, key: str) -> DataFrame:
     """Adds whether a row's key is on other rows too, and whether any of these differ from it.
 
     Repeated keys are found over counts per key. Only their rows, usually few, are then compared
-    as a whole; the others are not shuffled.
+    as a whole; the others are not shuffled. Each set of keys is found by one pass over the rows.
     """
-    flagged = with_rare_key_flag(rows, key, check_unique(rows, key), REPEATED)
+    flagged = with_rare_key_flag(rows, key, computed_once(check_unique(rows, key)), REPEATED)
     versions = flagged.where(REPEATED).select(rows.columns).distinct()
-    return with_rare_key_flag(flagged, key, check_unique(versions, key), CONFLICT)
+    return with_rare_key_flag(flagged, key, computed_once(check_unique(versions, key)), CONFLICT)
 
 
 def customer_faults(customers: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def order_faults(orders: DataFrame, valid_customers: DataFrame) -> DataFrame:
     Reasons: order_id_null, order_id_conflict (rows with that key differ), customer_id_null,
     customer_not_valid (no valid customer has exactly that key), status_not_accepted.
     """
-    unknown = orphan_counts(orders, "customer_id", valid_customers, "customer_id")
+    unknown = computed_once(orphan_counts(orders, "customer_id", valid_customers, "customer_id"))
     rows = with_rare_key_flag(with_key_faults(orders, "order_id"), "customer_id", unknown, "__unknown")
     reasons = named_reasons(
         (F.col("order_id").isNull(), "order_id_null"),

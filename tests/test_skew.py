@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quayside.operators import skew
 from quayside.operators.skew import (
     attach_by_key,
+    computed_once,
     held_keys,
     hot_keys,
     key_counts,
@@ -112,3 +113,10 @@ def test_rows_of_other_keys_are_set_apart_without_a_shuffle(spark, monkeypatch):
     possible, others = split_by_possible_key(rows, "key", keys)
     assert possible.where("key IN ('hot', 'k3')").count() == rows.where("key IN ('hot', 'k3')").count()
     assert canon(spark_rows(possible.unionByName(others))) == canon(spark_rows(rows))
+
+
+def test_keys_computed_once_do_not_read_their_source_again(spark):
+    repeated = computed_once(key_counts(_rows(spark), "key").where("n > 1"))
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert repeated.where("key = 'orphan'").first()["n"] == 2
