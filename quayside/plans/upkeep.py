@@ -20,6 +20,8 @@ from quayside.plans.warehouse import ANALYTICS, TableRef, Warehouse
 
 CUSTOMER_TOTALS = (ANALYTICS, "customer_totals")
 DAY_TOTALS = (ANALYTICS, "day_totals")
+ADDED_ORDERS = (ANALYTICS, "added_orders")  # rows that the latest delivery put into the fact
+REMOVED_ORDERS = (ANALYTICS, "removed_orders")  # and those that it took out
 APPLIED = "delivery "
 
 
@@ -40,21 +42,24 @@ def apply_delivery(wh: Warehouse, deliveries: DataFrame, batch_id: int | None =
 
     The latest record of every delivered order_id replaces the fact's rows of that order; records
     without an order_id are left out. With a batch_id, a delivery already applied is not applied
-    again, so that a stopped run can be repeated. All tables switch in one commit.
+    again, so that a stopped run can be repeated. Rows added and removed are stored, as the merge and
+    both totals need them. All tables switch in one commit.
     """
     note = f"{APPLIED}{batch_id}"
     if batch_id is not None and _was_applied(wh, note):
         return wh.read(*RPT_CUSTOMER_REVENUE)
-    added = latest_deliveries(staging.stg_orders(deliveries, keep=["extracted_at"]))
+    latest = latest_deliveries(staging.stg_orders(deliveries, keep=["extracted_at"]))
+    added_ref, added = wh.stage(latest, *ADDED_ORDERS)
     fact, buckets = wh.read_bucketed(*FCT_ORDERS), wh.current(*FCT_ORDERS).buckets
     keys = added.select("order_id")
-    removed = fact.where("order_id IS NOT NULL").join(keys, "order_id", "left_semi").select(fact.columns)
+    replaced = fact.where("order_id IS NOT NULL").join(keys, "order_id", "left_semi").select(fact.columns)
+    removed_ref, removed = wh.stage(replaced, *REMOVED_ORDERS)
     fct_ref, merged = wh.stage_bucketed(merge_bucketed(fact, added, buckets), *FCT_ORDERS, "order_id", buckets)
     totals = {
         table: updated_totals(wh.read(*table), removed, added, merged, key)
         for table, key in ((CUSTOMER_TOTALS, "customer_id"), (DAY_TOTALS, "order_date"))
     }
-    wh.commit([fct_ref, *_stage_reports(wh, wh.read(*DIM_CUSTOMERS), totals)], note=note)
+    wh.commit([added_ref, removed_ref, fct_ref, *_stage_reports(wh, wh.read(*DIM_CUSTOMERS), totals)], note=note)
     return wh.read(*RPT_CUSTOMER_REVENUE)
 
 

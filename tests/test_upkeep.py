@@ -64,3 +64,11 @@ def test_totals_after_any_change_equal_new_totals(spark, key):
     fact = old.join(new.select("order_id"), "order_id", "left_anti").unionByName(new)
     got = updated_totals(revenue_totals(old, key), removed, new, fact, key)
     _same(got, revenue_totals(fact, key))
+
+
+def test_a_delivery_stores_the_rows_that_it_changes(spark, warehouse, folder):
+    before = apps._fct(spark, folder)
+    upkeep.start_upkeep(warehouse, apps._dim(spark, folder), before, buckets=3)
+    upkeep.apply_delivery(warehouse, apps._deliveries(spark, folder))
+    after = warehouse.read(*jobs.FCT_ORDERS).unionByName(warehouse.read(*upkeep.REMOVED_ORDERS))
+    _same(after, before.unionByName(warehouse.read(*upkeep.ADDED_ORDERS)))
