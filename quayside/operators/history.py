@@ -26,6 +26,7 @@ def customer_history(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     states = (
         first.unionByName(later)
         .where("customer_id IS NOT NULL")
+        .repartition("customer_id")  # one shuffle for the states and for their order in time
         .groupBy("customer_id", "at")
         .agg(F.max(F.struct(*STATE)).alias("state"))
     )

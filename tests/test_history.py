@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from quayside import apps
-from quayside.operators import marts, staging
+from quayside.operators import history, marts, staging
 from quayside.plans import jobs
 from quayside.sources.extracts import SchemaMismatch, extract_path, read_named_extract, stream_extract
 from quayside.sources.schemas import RAW_ORDERS
@@ -119,3 +119,10 @@ def test_bad_dates_and_amounts_fail_whatever_the_session_setting(spark, ansi):
                 staging.stg_orders(rows).groupBy("order_date").agg(exact_sum("amount")).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_history_is_built_with_one_shuffle(spark, folder):
+    customers = read_named_extract(spark, folder, "raw_customers")
+    later = read_named_extract(spark, folder, "customer_deliveries")
+    plan = history.customer_history(customers, later)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
