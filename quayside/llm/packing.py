@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from quayside.llm.bpe import Vocabulary, default_tokenizer, encoder_of
 CAPACITY = 4096
 BLOCK = 256  # sequences that are filled together
 LINEAR_COST = 4096  # cost of a token besides attention, in units of one attended pair
+AT_ONCE = 1024  # texts that are Python strings together; a batch may hold all texts of a task
 PIECES = "doc_id string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+ARRAYS = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[c.split()[1]]) for c in PIECES.split(", ")])
 
 
 def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -45,7 +47,7 @@ def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int,
     return pieces
 
 
-def _pack(rows: DataFrame, ids_of: Callable[[Iterator[pd.DataFrame]], Iterator[tuple]], capacity: int) -> DataFrame:
+def _pack(rows: DataFrame, ids_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], capacity: int) -> DataFrame:
     """Pieces of the documents that ids_of finds in batches of rows, as lists of doc_id and of ids.
 
     Every task packs the documents that it reads, about BLOCK sequences at a time, so nothing is
@@ -53,19 +55,19 @@ def _pack(rows: DataFrame, ids_of: Callable[[Iterator[pd.DataFrame]], Iterator[t
     only the last block of a task has sequences shorter than capacity.
     """
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         block: list[tuple[str | None, int, bytes, int]] = []  # doc_id, start, ids, tokens of the document
         tokens = 0
 
-        def filled() -> pd.DataFrame:
+        def filled() -> pa.RecordBatch:
             nonlocal sequence
             rows = [
                 (block[d][0], block[d][1] + start, block[d][2][4 * start : 4 * (start + n)], block[d][3], sequence + to, at)
                 for d, start, n, to, at in assign([len(ids) // 4 for _, _, ids, _ in block], capacity)
             ]
             sequence += max((r[4] for r in rows), default=sequence) - sequence + 1
-            return pd.DataFrame(rows, columns=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+            return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), ARRAYS.types, strict=True)], schema=ARRAYS)
 
         for doc_ids, texts in ids_of(batches):
             for doc_id, ids in zip(doc_ids, texts, strict=True):
@@ -82,7 +84,7 @@ def _pack(rows: DataFrame, ids_of: Callable[[Iterator[pd.DataFrame]], Iterator[t
             yield filled()
 
     # As text, large ids keep all digits beside a NULL one.
-    pieces = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(fill, PIECES)
+    pieces = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInArrow(fill, PIECES)
     return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -91,7 +93,7 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ids are little-endian 32-bit integers; documents without ids have no piece.
     """
-    return _pack(encoded.select("doc_id", "ids"), lambda batches: ((b["doc_id"].tolist(), b["ids"]) for b in batches), capacity)
+    return _pack(encoded.select("doc_id", "ids"), lambda batches: ((b["doc_id"].to_pylist(), b["ids"].to_pylist()) for b in batches), capacity)
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: int = CAPACITY) -> DataFrame:
@@ -102,10 +104,10 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_token: int = 2, capacity: in
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
     end = np.array([end_token], np.uint32)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = encoder_of(vocabulary.value)
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
+        for rows in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()), strict=True):
                 yield [doc_id], [np.append(ids, end).tobytes()]
         encoder.forget()
 

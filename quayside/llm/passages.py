@@ -243,6 +243,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_spacing: bool = F
 
     repeats = find_repeats(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "mask")).alias("repeats_"))
     docs = docs.drop("n_words", "n_removed")
+    # Taken for deterministic, it would run a second time, in Python processes of its own, for a filter on its result.
+    strip = strip.asNondeterministic()
     done = docs.join(repeats, "doc_id", "left").withColumn("stripped_", strip("text", "repeats_"))
     others = [c for c in docs.columns if c != "text"]
     return done.select(*others, "stripped_.*")

@@ -13,6 +13,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,9 +94,12 @@ class Scanner:
     def __init__(self, terms: list[str], ordinary: list[str] = ()):
         self.finder, self.ordinary, self.clean, self.found = TermFinder(terms), {*ordinary}, set(), {}
 
-    def count(self, texts: list[str]) -> list[list[float]]:
-        """Per text: direct hits, quoted hits and direct misspelled ones, damped by a logarithm."""
-        return [c for at in range(0, len(texts), AT_ONCE) for c in self._count_all(texts[at : at + AT_ONCE])]
+    def count(self, texts: pa.Array) -> list[list[float]]:
+        """Per text: direct hits, quoted hits and direct misspelled ones, damped by a logarithm.
+
+        Only AT_ONCE texts at a time become Python strings; a batch may hold all texts of a task.
+        """
+        return [c for at in range(0, len(texts), AT_ONCE) for c in self._count_all(texts.slice(at, AT_ONCE).to_pylist())]
 
     def _count_all(self, texts: list[str]) -> list[list[float]]:
         runs = [t.split() for t in texts]
@@ -166,11 +170,11 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def _counts(terms: list[str], ordinary: list[str]):
-    @F.pandas_udf("array<double>")
-    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(terms, ordinary)
         for texts in batches:
-            yield pd.Series(scanner.count(texts.tolist()))
+            yield pa.array(scanner.count(texts), pa.list_(pa.float64()))
 
     return counts(F.coalesce("text", F.lit("")))
 

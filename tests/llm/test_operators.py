@@ -311,3 +311,18 @@ def test_similar_signature_sets_are_paired(spark):
 
 def test_pipeline_runs_over_odd_rows(spark):
     assert corpus_pipeline.run(spark, data_dir("odd")).where("length > 0").count() > 500
+
+
+def test_texts_are_stripped_once_when_filtered(docs):
+    kept = passages.remove_repeats(docs.select("doc_id", "text"), keep_spacing=True).where("n_removed = 0 OR n_removed < n_words")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [strip") == 1
+
+
+def test_texts_become_strings_a_few_at_a_time(monkeypatch):
+    largest = []
+    count_all = toxicity.Scanner._count_all
+    monkeypatch.setattr(toxicity.Scanner, "_count_all", lambda self, texts: largest.append(len(texts)) or count_all(self, texts))
+    counts = toxicity.Scanner(["idiot"]).count(toxicity.pa.array(["you idiot", "", "fine"] * 200))  # made up for the test
+    assert counts[0][0] > 0 == counts[1][0] == counts[2][0] and len(counts) == 600
+    assert max(largest) == toxicity.AT_ONCE
