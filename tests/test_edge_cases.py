@@ -130,6 +130,28 @@ def test_declared_suite_counts(models):
     assert len(failed) == 8
 
 
+def test_checks_of_a_column_share_one_scan(spark, tmp_path):
+    rows = [("a", "x"), ("a", None), (None, "y"), (None, None), (None, "y"), ("b", "z")]
+    spark.createDataFrame(rows, "k string, parent string").write.parquet(f"{tmp_path}/t")
+    tables = {"t": spark.read.parquet(f"{tmp_path}/t"), "p": spark.createDataFrame([("x",), (None,)], "id string")}
+    checks = [
+        quality.not_null("t", "k"),
+        quality.unique("t", "k"),
+        quality.not_null("t", "parent"),
+        quality.relationships("t", "parent", "p", "id"),
+    ]
+
+    def failures(tables, checks):
+        return [r["failures"] for r in quality.run_checks(tables, checks).collect()]
+
+    assert failures(tables, checks) == [3, 1, 2, 3]
+    assert failures(tables, [checks[0], *checks]) == [3, 3, 1, 2, 3]
+    assert failures(tables, checks[::2]) == [3, 2]
+    assert failures({**tables, "t": tables["t"].limit(0)}, checks) == [0, 0, 0, 0]
+    plan = quality.check_results(tables, checks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # one for each column
+
+
 def test_checks_raise_with_summary(models):
     with pytest.raises(quality.ChecksFailed) as err:
         quality.run_checks(models, quality.DECLARED_CHECKS, raise_on_failure=True)
