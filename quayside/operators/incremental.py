@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_date
 from quayside.operators.marts import MODELS_SQL
-from quayside.operators.skew import are_few, held_keys, split_by_possible_key, with_key_match
+from quayside.operators.skew import are_few, computed_once, held_keys, split_by_possible_key, with_key_match
 from quayside.operators.staging import stg_orders
 from quayside.sources.schemas import ORDER_COLUMNS
 
@@ -77,7 +77,7 @@ def apply_incremental(fact: DataFrame | None, extract: DataFrame, lookback_days:
     if fact is None:
         return taken
     possible, _ = split_by_possible_key(fact.select("order_id"), "order_id", taken)
-    replaced = held_keys(possible, taken.select("order_id").distinct(), "order_id")
+    replaced = computed_once(held_keys(possible, taken.select("order_id").distinct(), "order_id"))
     if not are_few(replaced, "order_id"):
         return replace_by_key(fact, taken)
     kept = fact.join(F.broadcast(replaced), "order_id", "left_anti")

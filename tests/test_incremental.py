@@ -206,3 +206,12 @@ def test_missed_rows_look_only_for_possible_keys(spark):
     deliveries = spark.range(1).selectExpr("'O1' AS order_id", "'2020-01-01' AS order_date")
     plan = incremental.missed_rows(deliveries, spark.createDataFrame(TARGET, ORDERS))._jdf.queryExecution().optimizedPlan().toString()
     assert "__bits" in plan
+
+
+def test_replaced_orders_are_looked_up_once(spark, tmp_path):
+    spark.createDataFrame(TARGET, ORDERS).write.parquet(f"{tmp_path}/fact")
+    target = spark.read.parquet(f"{tmp_path}/fact")
+    loaded = incremental.apply_incremental(target, spark.createDataFrame(SOURCE, ORDERS))
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    keys_only = [line for line in plan.splitlines() if "FileScan parquet" in line and "ReadSchema: struct<order_id:string>" in line]
+    assert not keys_only
