@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import apps
+from quayside.operators.incremental import without_keys
 from quayside.plans import jobs
 from quayside.plans.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -59,3 +60,14 @@ def test_withdrawal_job(spark, batch_id):
     others = apps._deliveries(spark, data_dir()).where(F.col("batch_id") != batch_id).select("order_id")
     known = apps._orders(spark, data_dir()).select("order_id").unionByName(others)
     assert fact.where("order_id IS NOT NULL").join(known, "order_id", "left_anti").isEmpty()
+
+
+def test_a_faulty_delivery_is_searched_once(spark, warehouse, monkeypatch):
+    folder = data_dir()
+    raw, orders = (apps._customers(spark, folder), apps._orders(spark, folder)), apps._deliveries(spark, folder)
+    jobs.update_from_deliveries(warehouse, *raw, apps.read_named_extract(spark, folder, "customer_deliveries"), orders)
+    searched = []
+    monkeypatch.setattr(jobs, "without_keys", lambda target, batch: searched.append(batch) or without_keys(target, batch))
+    jobs.withdraw_delivery(warehouse, orders, 15)
+    plans = [batch._jdf.queryExecution().executedPlan().toString() for batch in searched]
+    assert len(plans) == 1 and "FileScan" not in plans[0]
