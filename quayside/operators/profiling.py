profile_warehouse: a view is described in the pass over its table

Symptom: Row counts, NULLs and ranges of the staging views took scans of their own, though the raw tables under them were scanned for the same figures.
Evidence: With 6,054,000 orders, profile_warehouse read 107,161,653 rows. Each of the three order tables was scanned once for these figures, at 8 tasks and up to 13 s of task time.
Fix: The figures of a table are a scalar subquery. Spark merges those that read the same files, so a table and its view share a scan and the columns that they have in common.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2408 -> 2437 s, shuffle 5.45 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 8.80 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 16873 -> 12083 s, shuffle 34.34 -> 34.34 GB, spill 0.83 -> 0.83 GB, read 65.38 -> 53.08 GB, longest task 56 -> 38 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2398 -> 2368 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 8.52 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -84,7 +84,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Text and dates have their range as text, numbers as numbers. Distinct values of double columns
     are not counted. Only the distinct values are shuffled, so a common value and a column with many
-    values are both spread over tasks; all else comes from one pass without a shuffle.
+    values are both spread over tasks; all else comes from one pass without a shuffle. A table and the
+    views over it share that pass.
     """
     return reduce(DataFrame.unionByName, (_profile(name, df) for name, df in tables.items()))
 
@@ -107,7 +108,9 @@ def _profile(name: str, df: DataFrame) -> DataFrame:
                 *[v.alias(name) for v, name in zip(shown, names)],
             )
         )
-    found = df.agg(*sizes).select("n_rows", F.inline(F.array(*ranges)))
+    # Spark merges scalar subqueries that read the same files, but not other aggregates.
+    row = df.agg(*sizes).select(F.struct("*")).scalar()
+    found = df.sparkSession.range(1).select(row.alias("row")).select("row.*").select("n_rows", F.inline(F.array(*ranges)))
     cells = [
         F.struct(F.lit(i).alias("position"), (F.lit(None) if t == "double" else F.col(c)).cast("string").alias("text"))
         for i, c, t in columns

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 
 import pytest
 
 from quayside import apps, cli
-from quayside.operators import profiling
+from quayside.operators import profiling, staging
 from quayside.plans import jobs
 from quayside.plans.warehouse import WAREHOUSE_CONF, Warehouse
 from quayside.sources.extracts import read_named_extract
+from quayside.sources.schemas import RAW_ORDERS
 from tests.conftest import data_dir
 from tests.helpers import canon, spark_rows
 
@@ -105,3 +107,19 @@ def test_profile_shuffles_distinct_values_only(spark):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     by_value = [line for line in plan.splitlines() if "Aggregate(keys=[position" in line]
     assert by_value and not any("min(" in line or "sum(" in line for line in by_value)
+
+
+def test_a_view_is_profiled_in_the_pass_over_its_table(spark, tmp_path):
+    rows = [("O1", None, "2024-01-02", 1.5, "PAID"), ("O1", "C1", None, None, "paid"), (None, None, "2024-01-01", -2.0, None)]
+    spark.createDataFrame(rows, RAW_ORDERS).write.parquet(f"{tmp_path}/orders")
+    tables = {name: spark.read.parquet(f"{tmp_path}/orders") for name in ("orders", "staged")}
+    tables["staged"] = staging.stg_orders(tables["staged"])
+    profile = profiling.profile_columns(tables)
+    got = {tuple(r)[:2]: tuple(r)[4:] for r in profile.collect()}
+    assert got["orders", "order_id"] == got["staged", "order_id"] == (3, 1, 1, "O1", "O1", None, None)
+    assert got["orders", "amount"] == got["staged", "amount"] == (3, 1, None, None, None, -2.0, 1.5)
+    assert got["orders", "status"] == (3, 1, 2, "PAID", "paid", None, None)
+    assert got["staged", "status"] == (3, 1, 1, "paid", "paid", None, None)
+    assert got["staged", "order_date"] == (3, 1, 2, "2024-01-01", "2024-01-02", None, None)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"AS mergedValue#\d+", plan))) == 1
